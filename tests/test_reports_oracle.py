@@ -1,0 +1,27 @@
+"""Every report with a reference SQL file matches DuckDB over the same tables."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from spendlens.plans import reports
+from tests.compare import assert_same_rows
+
+SQL_DIR = Path(reports.__file__).parent / "sql"
+REPORTS = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(reports, p.stem))
+
+# Key columns of each result (used to line rows up before comparing).
+KEYS = {
+    "recent_transactions": ["account_id", "rank"],
+    "top_categories": ["account_id", "rank"],
+    "top_merchants": ["account_id", "rank"],
+    "category_share_tiers": ["account_id", "rank"],
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_reference_sql(spark, sf001, name):
+    df = getattr(reports, name)(spark, sf001)
+    assert_same_rows(df, (SQL_DIR / f"{name}.sql").read_text(), sf001, KEYS.get(name))
