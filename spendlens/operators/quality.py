@@ -40,17 +40,19 @@ def matches(column: str, pattern: str) -> Rule:
     return Rule("matches", column, c.isNotNull() & ~c.rlike(pattern))
 
 
-# The transaction rule suite: required fields, amount range, currency set and code pattern.
-TRANSACTION_RULES = (
-    not_null("tx_id"), not_null("timestamp"), not_null("amount"),
-    between("amount", -1_000_000, 1_000_000),
-    in_set("currency", ["USD", "EUR", "GBP"]),
-    matches("mcc", r"\A[0-9]{4}\z"),
-)
+def transaction_rules() -> list[Rule]:
+    """The transaction rule suite: required fields, amount range, currency set and code pattern."""
+    return [
+        not_null("tx_id"), not_null("timestamp"), not_null("amount"),
+        between("amount", -1_000_000, 1_000_000),
+        in_set("currency", ["USD", "EUR", "GBP"]),
+        matches("mcc", r"\A[0-9]{4}\z"),
+    ]
 
 
-def validate(df: DataFrame, rules: Sequence[Rule] = TRANSACTION_RULES) -> DataFrame:
+def validate(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """One row per rule (rule, column_name, unexpected_count, success) plus a ``suite`` row."""
+    rules = transaction_rules() if rules is None else list(rules)
     counts = df.agg(*[F.count_if(r.unexpected).alias(f"__r{i}") for i, r in enumerate(rules)])
     per_rule = counts.select(F.explode(F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.lit(r.column).alias("column_name"),

@@ -6,11 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from spendlens.plans import reports
+from spendlens.plans import etl, reports
 from tests.compare import assert_same_rows
 
 SQL_DIR = Path(reports.__file__).parent / "sql"
-REPORTS = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(reports, p.stem))
+MODULES = (reports, etl)
+REPORTS = sorted(p.stem for p in SQL_DIR.glob("*.sql") if any(hasattr(m, p.stem) for m in MODULES))
+
+
+def job(name):
+    return next(getattr(m, name) for m in MODULES if hasattr(m, name))
 
 # Key columns of each result (used to line rows up before comparing).
 KEYS = {
@@ -23,5 +28,5 @@ KEYS = {
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_reference_sql(spark, sf001, name):
-    df = getattr(reports, name)(spark, sf001)
+    df = job(name)(spark, sf001)
     assert_same_rows(df, (SQL_DIR / f"{name}.sql").read_text(), sf001, KEYS.get(name))
