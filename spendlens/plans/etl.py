@@ -23,7 +23,7 @@ from spendlens.operators.windows import count_within
 from spendlens.session import new_workspace
 from spendlens.sources import warehouse
 from spendlens.sources.storage import read_latest, write_version
-from spendlens.sources.tables import LANDING_SCHEMA, LEDGER_COLUMNS, read_landing, read_ledger, read_table
+from spendlens.sources.tables import LEDGER_COLUMNS, read_landing, read_ledger, read_table
 
 RAW_ZONE_COLUMNS = ["tx_id", "timestamp", "amount", "currency", "merchant", "mcc", "account_id", "city", "state",
                     "channel", "category", "subcategory", "description", "landing_file", "landed_at",
@@ -38,12 +38,6 @@ def run_time() -> F.Column:
     return F.lit(dt.datetime.now().replace(tzinfo=None)).cast("timestamp_ntz")
 
 
-def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landing CSV files (header row) read with the explicit all-text schema."""
-    return (spark.read.schema(LANDING_SCHEMA).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path))
-
-
 def to_raw_zone(landing: DataFrame, ingested_at: F.Column) -> DataFrame:
     """Parsed event time, ingestion stamp and year/month/day partition columns; nothing dropped."""
     typed = landing.withColumn("timestamp", parse_event_time("timestamp"))
