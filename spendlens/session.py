@@ -57,3 +57,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder path below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/spendlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session), as ``--py-files`` would.
+
+    Pandas UDFs in this package refer to its modules; when the package is not
+    installed on the executors, a zip of it is added to the session's Python files.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_spendlens_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="spendlens-pkg-")
+    archive = os.path.join(folder, "spendlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("spendlens", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    sc._spendlens_shipped = True
