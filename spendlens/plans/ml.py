@@ -24,7 +24,7 @@ from spendlens.operators.keys import join_on
 from spendlens.operators.quantiles import percentile_linear
 from spendlens.operators.rollups import gap_filled_daily_series, with_time_and_amount
 from spendlens.plans.anomaly import expanded_anomaly_features, forest_scores
-from spendlens.session import new_workspace, ship_package
+from spendlens.session import new_workspace, ship_package, spread_for_python
 from spendlens.sources.tables import read_ledger, read_table
 
 ACCOUNT = ["account_id"]
@@ -159,7 +159,7 @@ def forecasting_experiments(spark: SparkSession, tables_dir: str, runs_root: str
                                      "forecast_mean", "forecast_std"])
 
     ship_package(spark)
-    results = series.groupBy("account_id").applyInPandas(sweep, EXPERIMENT_SCHEMA).checkpoint()
+    results = spread_for_python(series, ACCOUNT).groupBy("account_id").applyInPandas(sweep, EXPERIMENT_SCHEMA).checkpoint()
     now = F.lit(dt.datetime.now().replace(tzinfo=None)).cast("timestamp_ntz")
     runs = results.select(
         F.expr("uuid()").alias("run_id"), F.lit(new_workspace(spark, "sweep").rsplit("-", 1)[-1]).alias("sweep_id"),

@@ -82,3 +82,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("spendlens", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     sc._spendlens_shipped = True
+
+
+def spread_for_python(df, keys: list[str], per_core: int = 3):
+    """Hash-partition ``df`` on ``keys`` into a few partitions per core before a grouped pandas UDF.
+
+    Per-key inputs of model fits are small in bytes but costly in CPU, so
+    adaptive execution would otherwise coalesce them into a handful of tasks.
+    An explicit partition count keeps every core busy.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism * per_core,
+            int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
