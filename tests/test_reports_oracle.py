@@ -6,16 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from spendlens.plans import etl, reports
+from spendlens.plans import etl, ml, reports
 from tests.compare import assert_same_rows
 
 SQL_DIR = Path(reports.__file__).parent / "sql"
-MODULES = (reports, etl)
-REPORTS = sorted(p.stem for p in SQL_DIR.glob("*.sql") if any(hasattr(m, p.stem) for m in MODULES))
+MODULES = (reports, etl, ml)
+REPORTS = sorted(p.stem for p in SQL_DIR.glob("*.sql")
+                 if any(hasattr(m, n) for n in (p.stem, f"{p.stem}_job") for m in MODULES))
 
 
 def job(name):
-    return next(getattr(m, name) for m in MODULES if hasattr(m, name))
+    return next(getattr(m, n) for n in (f"{name}_job", name) for m in MODULES if hasattr(m, n))
 
 # Key columns of each result (used to line rows up before comparing).
 KEYS = {
@@ -30,3 +31,9 @@ KEYS = {
 def test_report_matches_reference_sql(spark, sf001, name):
     df = job(name)(spark, sf001)
     assert_same_rows(df, (SQL_DIR / f"{name}.sql").read_text(), sf001, KEYS.get(name))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = job(name)(spark, odd)
+    assert_same_rows(df, (SQL_DIR / f"{name}.sql").read_text(), odd, KEYS.get(name))
