@@ -37,16 +37,18 @@ def stratified_split(df: DataFrame, label: str, test_fraction: float = 0.2, seed
         "__u", "kth_value", f"kth_{id_col}")
 
 
-def text_pipeline(text: str, label: str, vocab_size: int = 100, n_trees: int = 100, seed: int = 42) -> Pipeline:
-    """Lower-cased letter/digit runs -> top-``vocab_size`` term counts -> TF-IDF -> L2 -> random forest."""
+def text_pipeline(text: str, label: str, vocab_size: int = 100, n_trees: int = 100, seed: int = 42,
+                  max_depth: int = 20) -> Pipeline:
+    """Lower-cased runs of (Unicode) letters and digits -> top-``vocab_size`` terms -> TF-IDF -> L2 -> forest."""
     return Pipeline(stages=[
-        RegexTokenizer(inputCol=text, outputCol="__tokens", pattern="[a-z0-9]+", gaps=False, toLowercase=True),
+        RegexTokenizer(inputCol=text, outputCol="__tokens", pattern="[\\p{L}\\p{N}]+", gaps=False,
+                       toLowercase=True),
         CountVectorizer(inputCol="__tokens", outputCol="__tf", vocabSize=vocab_size),
         IDF(inputCol="__tf", outputCol="__tfidf"),
         Normalizer(inputCol="__tfidf", outputCol="__features", p=2.0),
         StringIndexer(inputCol=label, outputCol="__label"),
         RandomForestClassifier(featuresCol="__features", labelCol="__label", predictionCol="__pred",
-                               numTrees=n_trees, seed=seed),
+                               numTrees=n_trees, seed=seed, maxDepth=max_depth),
     ])
 
 

@@ -24,6 +24,7 @@ from spendlens.operators.keys import join_on
 from spendlens.operators.quantiles import percentile_linear
 from spendlens.operators.rollups import gap_filled_daily_series, with_time_and_amount
 from spendlens.plans.anomaly import expanded_anomaly_features, forest_scores
+from spendlens.plans.forecast import arima_frame, seasonal_trend_frame
 from spendlens.session import new_workspace, ship_package, spread_for_python
 from spendlens.sources.tables import read_ledger, read_table
 
@@ -243,13 +244,14 @@ def ml_full_run(spark: SparkSession, tables_dir: str, report_root: str | None =
         results.append(("isolation_forest", "success", rate, None, None))
     except Exception:  # one model's failure does not stop the others
         results.append(("isolation_forest", "failure", None, None, None))
-    series = gap_filled_daily_series(ledger, []).orderBy("date").select(F.col("amount").cast("double").alias("y"))
-    y = np.array([r["y"] for r in series.collect()], dtype=float)
-    for name, run in (("seasonal_trend", lambda: fc.seasonal_trend(y, 30).predicted[-30:]),
-                      ("arima", lambda: fc.arima(y, (1, 1, 1), 30).forecast)):
+    series = gap_filled_daily_series(ledger, []).select(
+        F.lit(None).cast("string").alias("account_id"), "date", F.col("amount").cast("double").alias("y"))
+    for name, frame in (("seasonal_trend", lambda: seasonal_trend_frame(series, 30)),
+                        ("arima", lambda: arima_frame(series, (1, 1, 1), 30))):
         try:
-            pred = run()
-            results.append((name, "success", None, float(np.mean(pred)), float(np.std(pred, ddof=1))))
+            s = (frame().where("is_forecast")
+                 .agg(F.avg("predicted_amount").alias("m"), F.stddev_samp("predicted_amount").alias("s")).first())
+            results.append((name, "success", None, s["m"], s["s"]))
         except Exception:  # one model's failure does not stop the others
             results.append((name, "failure", None, None, None))
     out = spark.createDataFrame(
