@@ -268,3 +268,29 @@ def merchant_frequency(df: DataFrame, by: Sequence[str] | None = None) -> DataFr
             .withColumn("merchant_frequency",
                         F.when(F.col("merchant").isNull(), F.lit(0).cast("bigint"))
                         .otherwise(F.coalesce("merchant_frequency", F.lit(0).cast("bigint")))))
+
+
+def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """Equal-width counts of a double column between each key's min and max, empty bins included.
+
+    Used for score and residual distributions (for example per anomaly flag,
+    with the flag in ``by``); the max lands in the last bin and a constant
+    column puts every row in bin 0.
+    """
+    by = list(by)
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("__v"))
+    bounds = rows.groupBy(*by).agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
+    j = join_on(rows, bounds, by)
+    span = F.col("__hi") - F.col("__lo")
+    idx = F.when(span == 0, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("__v") - F.col("__lo")) / span * bins).cast("int"), F.lit(bins - 1)))
+    counts = j.groupBy(*by, "__lo", "__hi", idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    per_key = counts.groupBy(*by, "__lo", "__hi").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("cells"))
+    width = (F.col("__hi") - F.col("__lo")) / bins
+    return (per_key.select(*by, "__lo", "cells", width.alias("__w"),
+                           F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+            .select(*by, F.col("bin").cast("int").alias("bin"),
+                    (F.col("__lo") + F.col("bin") * F.col("__w")).alias("bin_start"),
+                    (F.col("__lo") + (F.col("bin") + 1) * F.col("__w")).alias("bin_end"),
+                    F.coalesce(F.element_at("cells", F.col("bin")), F.lit(0).cast("bigint")).alias("count")))

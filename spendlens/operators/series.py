@@ -124,6 +124,26 @@ def drift_forecast(df: DataFrame, horizon: int = 30, window: int = 30, by: Seque
                       (pred - band).alias("lower_bound"), (pred + band).alias("upper_bound"), trend.alias("trend"))
 
 
+def forecast_error_metrics(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted",
+                           by: Sequence[str] | None = None) -> DataFrame:
+    """MAPE (skipping zero actuals, which are counted), MSE, RMSE, MAE and R^2 per key over non-NULL pairs.
+
+    R^2 = 1 - MSE / population variance of the actuals, NULL when that variance is 0.
+    """
+    by = keys(by)
+    y = F.col(actual).cast("double")
+    p = F.col(predicted).cast("double")
+    err = y - p
+    g = (pairs.where(y.isNotNull() & p.isNotNull() & ~F.isnan(y) & ~F.isnan(p)).groupBy(*by)
+         .agg(F.count(F.lit(1)).alias("n_pairs"), F.count(F.when(y == 0, 1)).alias("zero_actuals"),
+              F.avg(F.when(y != 0, F.abs(err) / F.abs(y))).alias("__ape"),
+              F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"), F.var_pop(y).alias("__var")))
+    return g.select(*by, "n_pairs", "zero_actuals", (100.0 * F.col("__ape")).alias("mape"), "mse",
+                    F.sqrt("mse").alias("rmse"), "mae",
+                    F.when(F.col("__var") == 0, F.lit(None).cast("double"))
+                    .otherwise(1.0 - F.col("mse") / F.col("__var")).alias("r2"))
+
+
 def forecast_metrics(df: DataFrame, train_fraction: float = 0.8, min_train: int = 7,
                      by: Sequence[str] | None = None) -> DataFrame:
     """Linear trend fitted on the training dates, scored on the test dates: MAPE, MSE, RMSE, MAE, R^2."""
@@ -135,16 +155,9 @@ def forecast_metrics(df: DataFrame, train_fraction: float = 0.8, min_train: int
                   F.regr_intercept(y, "x").alias("__icpt"))
              .where(F.col("__ntrain") >= min_train))
     test = join_on(split.where(F.col("split") == "test"), train, by)
-    pred = F.greatest(F.lit(0.0), F.col("__icpt") + F.col("__slope") * F.col("x"))
-    err = y - pred
-    g = test.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.count(F.when(y == 0, 1)).alias("zero_actuals"),
-        F.avg(F.when(y != 0, F.abs(err) / F.abs(y))).alias("__ape"),
-        F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"), F.var_pop(y).alias("__var"))
-    return g.select(*by, "n_pairs", "zero_actuals", (100.0 * F.col("__ape")).alias("mape"), "mse",
-                    F.sqrt("mse").alias("rmse"), "mae",
-                    F.when(F.col("__var") == 0, F.lit(None).cast("double"))
-                    .otherwise(1.0 - F.col("mse") / F.col("__var")).alias("r2"))
+    pairs = test.select(*by, y.alias("actual"),
+                        F.greatest(F.lit(0.0), F.col("__icpt") + F.col("__slope") * F.col("x")).alias("predicted"))
+    return forecast_error_metrics(pairs, "actual", "predicted", by)
 
 
 def forecast_summary(df: DataFrame, horizon: int = 30, by: Sequence[str] | None = None) -> DataFrame:

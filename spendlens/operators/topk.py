@@ -63,3 +63,14 @@ def category_share_tiers(df: DataFrame, k: int = 5, red: float = 30.0, yellow: f
     ranked = _rank(shares, by, [F.col("share_pct").desc(), F.col("category").asc()], k)
     tier = F.when(F.col("share_pct") > red, "red").when(F.col("share_pct") > yellow, "yellow").otherwise("green")
     return ranked.select(*by, "rank", "category", "total_amount", "share_pct", tier.alias("tier"))
+
+
+def preview(df: DataFrame, n: int = 10, order: str = "timestamp", ascending: bool = True) -> DataFrame:
+    """The first ``n`` rows in time order (either direction), ties broken by tx_id when present.
+
+    Planned as a top-k (``TakeOrderedAndProject``): each task keeps only its
+    own first ``n`` rows, so no full sort is needed.
+    """
+    key = F.col(order).asc_nulls_last() if ascending else F.col(order).desc_nulls_last()
+    ties = [F.col("tx_id").asc()] if "tx_id" in df.columns else []
+    return df.orderBy(key, *ties).limit(n)
