@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,22 @@ from spendlens.operators.keys import join_on
 
 
 def exact_median(df: DataFrame, by: Sequence[str], value: str, out: str = "median") -> DataFrame:
-    """Per key, the exact median of ``value`` (mean of the two middle values for an even count) as a double."""
+    """Per key, the exact median of ``value`` (mean of the two middle values for an even count) as a double.
+
+    Without keys the median is found by distributed rank selection, since a
+    window over all distinct values would run in one task.
+    """
     by = list(by)
+    if not by:
+        spark = df.sparkSession
+        rows = df.where(F.col(value).isNotNull())
+        n = rows.count()
+        if n == 0:
+            return spark.createDataFrame([(None,)], f"{out} double")
+        lo = kth_smallest(rows, value, (n + 1) // 2).first()["kth_value"]
+        hi = kth_smallest(rows, value, n // 2 + 1).first()["kth_value"]
+        mid = (Decimal(repr(lo)) + Decimal(repr(hi))) / 2
+        return spark.createDataFrame([(float(mid),)], f"{out} double")
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n"))
     order = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*by)
