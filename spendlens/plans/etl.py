@@ -250,3 +250,17 @@ def run_analytics_sql(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_A
     """Run a user's SQL statement against the transaction table and its views."""
     register_views(spark, read_ledger(spark, tables_dir))
     return spark.sql(sql)
+
+
+def landing_quality_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and landing date: unusable values, repeats, re-sends, corrected amounts, late and future rows."""
+    from spendlens.operators.landing_quality import landing_quality
+
+    return landing_quality(read_landing(spark, tables_dir), read_ledger(spark, tables_dir))
+
+
+def merchant_directory_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender, how often landing merchant text matches the directory exactly and after normalising."""
+    from spendlens.operators.landing_quality import merchant_match_rate
+
+    return merchant_match_rate(read_landing(spark, tables_dir), read_table(spark, tables_dir, "merchants"))

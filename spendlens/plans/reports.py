@@ -273,3 +273,10 @@ def approx_daily_distinct_merchants(spark: SparkSession, tables_dir: str) -> Dat
     return rows.groupBy("account_id", F.to_date("timestamp").alias("date")).agg(
         approx_distinct("merchant", 0.01).alias("distinct_merchants"),
         F.count(F.lit(1)).alias("transaction_count"))
+
+
+def recurring_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, repeated same-merchant same-amount charges: count, span, cadence and next expected date."""
+    from spendlens.operators.subscriptions import subscriptions
+
+    return subscriptions(_ledger(spark, tables_dir), ACCOUNT)
