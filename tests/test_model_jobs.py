@@ -74,3 +74,10 @@ def test_forecast_laws(spark, sf0001):
     assert ar.groupBy("account_id").agg(F.count_distinct("aic").alias("k")).where("k > 1").isEmpty()
     ens = forecast.ensemble_forecast(spark, sf0001)
     assert ens.where("predicted_amount < 0 OR lower_bound < 0").isEmpty()
+
+
+def test_forecast_accuracy_marks_one_best_model(spark, sf0001):
+    out = forecast.account_forecast_accuracy(spark, sf0001, min_dates=30)
+    per = out.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("is_best").cast("int")).alias("b"))
+    assert per.where("n != 2 OR b > 1").isEmpty()
+    assert out.where("mae < 0 OR rmse < mae - 1e-9").isEmpty()
