@@ -30,8 +30,7 @@ def daily_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.read.parquet(f"{ws}/raw").count()
 
     def transform():
-        etl.curate(landing).write.mode("overwrite").partitionBy("year", "month").parquet(f"{ws}/curated")
-        return spark.read.parquet(f"{ws}/curated").count()
+        return etl.write_curated(etl.curate(landing), f"{ws}/curated").count()
 
     def load():
         warehouse.create_table_if_absent(spark, table, f"{ws}/warehouse")

@@ -74,9 +74,17 @@ def curate(landing: DataFrame, recurring_days: int = 30) -> DataFrame:
 def transform_curated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite a curated zone (Parquet by year and month) from the landing rows and return it."""
     curated_zone = new_workspace(spark, "curated-zone")
-    (curate(read_landing(spark, tables_dir))
-     .write.mode("overwrite").partitionBy("year", "month").parquet(curated_zone))
-    return spark.read.parquet(curated_zone).select(*CURATED_COLUMNS)
+    return write_curated(curate(read_landing(spark, tables_dir)), curated_zone)
+
+
+def write_curated(curated: DataFrame, curated_zone: str) -> DataFrame:
+    """Replace the curated zone's contents: a new version partitioned by year and month, read back.
+
+    Readers of the zone take its newest complete version, so the previous
+    contents are superseded at once without being deleted.
+    """
+    write_version(curated, curated_zone, partition_by=["year", "month"])
+    return read_latest(curated.sparkSession, curated_zone).select(*CURATED_COLUMNS)
 
 
 def upsert(ledger: DataFrame, batch: DataFrame, merged_at: F.Column) -> DataFrame:

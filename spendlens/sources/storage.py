@@ -1,15 +1,16 @@
 """Versioned Parquet folders on any Hadoop-compatible file system.
 
-A table is a root folder holding one sub-folder per version (``v000001``,
-``v000002``, ...). A writer always writes a new version and Spark's committer
-marks it complete with ``_SUCCESS``; readers take the newest complete
-version. Replacing a table is therefore atomic for readers (they see the old
+A table is a root folder holding one sub-folder per version
+(``v000001-<token>``, ``v000002-<token>``, ...). A writer always writes a new
+folder and Spark's committer marks it complete with ``_SUCCESS``; readers
+take the newest complete version. Replacing a table is therefore atomic for readers (they see the old
 or the new rows, never a mix) and an interrupted write leaves the previous
 version in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,25 +35,46 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
+def _parse_version(name: str) -> int | None:
+    """``v000012`` or ``v000012-<token>`` -> 12; anything else -> None."""
+    head = name.split("-", 1)[0]
+    return int(head[1:]) if head.startswith("v") and head[1:].isdigit() else None
+
+
+def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number -> folder name of its complete copy (the first by name when a version was retried)."""
+    out: dict[int, str] = {}
     for name in list_children(spark, root):
-        if name.startswith("v") and name[1:].isdigit() and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[1:]))
-    return sorted(out)
+        n = _parse_version(name)
+        if n is not None and n not in out and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            out[n] = name
+    return out
 
 
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest complete version, or None when the table has none."""
-    versions = _versions(spark, root)
-    return f"{root}/v{versions[-1]:06d}" if versions else None
+    versions = complete_versions(spark, root)
+    return f"{root}/{versions[max(versions)]}" if versions else None
+
+
+def version_path(spark: SparkSession, root: str, number: int) -> str | None:
+    """Folder of the complete copy of version ``number``, or None."""
+    name = complete_versions(spark, root).get(number)
+    return f"{root}/{name}" if name else None
+
 
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), number: int | None = None) -> str:
+    """Write ``df`` as a new folder of the table at ``root`` (the next version, or ``number``); returns it.
 
-def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns its folder."""
+    Every write goes to a folder of its own (version number plus a unique
+    token), so nothing is ever overwritten or deleted; a retried write of the
+    same version simply leaves a second complete copy.
+    """
     spark = df.sparkSession
-    existing = [int(n[1:]) for n in list_children(spark, root) if n.startswith("v") and n[1:].isdigit()]
-    target = f"{root}/v{(max(existing) + 1 if existing else 1):06d}"
+    if number is None:
+        existing = [v for v in (_parse_version(n) for n in list_children(spark, root)) if v is not None]
+        number = max(existing) + 1 if existing else 1
+    target = f"{root}/v{number:06d}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

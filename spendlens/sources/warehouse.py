@@ -51,14 +51,22 @@ def load_if_empty(spark: SparkSession, table: str, source: DataFrame) -> bool:
 
 
 def replace_rows(spark: SparkSession, table: str, location: str, source: DataFrame) -> DataFrame:
-    """Delete every row of ``table``, insert ``source``, recount; one row of before / inserted / after."""
+    """Replace every row of ``table`` with ``source`` and recount; one row of before / inserted / after.
+
+    The new rows are written to a fresh folder below ``location`` and the
+    table is pointed at it in one catalog change, so readers see the old or
+    the new rows, and the previous files are left untouched.
+    """
     exists = spark.catalog.tableExists(table)
     before = spark.table(table).count() if exists else 0
-    create_table_if_absent(spark, table, location)
     check_key(source)
-    inserted = source.count()
-    source.select(*LEDGER_COLUMNS).write.insertInto(table, overwrite=True)
+    target = write_version(source.select(*LEDGER_COLUMNS), location)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+    else:
+        create_table_if_absent(spark, table, target)
     spark.catalog.refreshTable(table)
+    inserted = spark.read.parquet(target).count()
     after = spark.table(table).count()
     return spark.createDataFrame([(before, inserted, after)], "rows_before bigint, rows_inserted bigint, rows_after bigint")
 
