@@ -38,7 +38,7 @@ def stratified_split(df: DataFrame, label: str, test_fraction: float = 0.2, seed
 
 
 def text_pipeline(text: str, label: str, vocab_size: int = 100, n_trees: int = 100, seed: int = 42,
-                  max_depth: int = 20) -> Pipeline:
+                  max_depth: int = 14) -> Pipeline:
     """Lower-cased runs of (Unicode) letters and digits -> top-``vocab_size`` terms -> TF-IDF -> L2 -> forest."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text, outputCol="__tokens", pattern="[\\p{L}\\p{N}]+", gaps=False,
