@@ -5,9 +5,11 @@ task, so a shared business card holding a third of the table would run alone.
 Two bucketing schemes avoid that:
 
 * ``with_trailing_rows``: windows over "this row and the n before it" run per
-  (key, time bucket). Each bucket is given copies of the n rows that precede
-  it, found from the last n rows of every earlier bucket (at most n per
-  bucket), so results equal an unbucketed window exactly.
+  (key, time bucket), where each key's time span is cut into slices sized to
+  hold about a target number of rows (one slice for an ordinary account,
+  many for a hot one). Each bucket is given copies of the n rows that
+  precede it, found from the last n rows of every earlier bucket (at most n
+  per bucket), so results equal an unbucketed window exactly.
 * ``count_within``: counts of same-key rows within +/- a time span run per
   (key, span-wide bucket); each bucket also sees slim copies of its two
   neighbouring buckets, which hold every row that can fall in range.
@@ -24,26 +26,50 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlens.functions.calendar import MICROS_PER_DAY, epoch_micros
-from spendlens.operators.keys import keys
+from spendlens.operators.keys import join_on, keys
 
 CARRY = "__carry"
 BUCKET = "__bucket"
 
 
+def with_density_buckets(df: DataFrame, by: Sequence[str], ts: str, target_rows: int) -> DataFrame:
+    """Add ``__bucket``: each key's time span cut into equal-width slices holding about ``target_rows`` rows.
+
+    An ordinary key gets a single bucket; a key with many rows gets
+    proportionally many, so no bucket outgrows ``target_rows`` on average
+    however skewed the keys are. The per-key statistics are one small
+    aggregate joined back (adaptive execution splits a hot key's side of the join).
+    """
+    by = list(by)
+    t = epoch_micros(ts)
+    stats = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), F.min(t).alias("__t0"), F.max(t).alias("__t1"))
+             .withColumn("__width", F.greatest(F.lit(1.0), (F.col("__t1") - F.col("__t0") + 1).cast("double")
+                                               * F.lit(float(target_rows)) / F.col("__n"))))
+    j = join_on(df, stats.select(*by, "__t0", "__width"), by)
+    return (j.withColumn(BUCKET, F.floor((t - F.col("__t0")) / F.col("__width")).cast("bigint"))
+            .drop("__t0", "__width"))
+
+
 def with_trailing_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], n: int,
                        columns: Mapping[str, Callable[[WindowSpec], Column]],
-                       carried: Sequence[str], bucket: Column | None = None) -> DataFrame:
+                       carried: Sequence[str], bucket: Column | None = None,
+                       target_rows: int = 1_000_000) -> DataFrame:
     """Add ``columns``, each computed over a window of this row and up to ``n`` earlier rows.
 
     ``order`` must be a total order within a key (e.g. timestamp, tx_id).
-    ``carried`` lists the columns the window expressions read. ``bucket``
-    defaults to the calendar date of the first order column. Each callable
-    receives the window spec (partitioned by key and bucket, ordered by
-    ``order``) and returns a column; use ``.rowsBetween(-n, 0)`` or ``lag``.
+    ``carried`` lists the columns the window expressions read. Rows are cut
+    into buckets along the first order column: by default about
+    ``target_rows`` rows per bucket and key (``with_density_buckets``), or
+    the given ``bucket`` expression, which must not decrease along ``order``.
+    Each callable receives the window spec (partitioned by key and bucket,
+    ordered by ``order``) and returns a column; use ``.rowsBetween(-n, 0)``
+    or ``lag``.
     """
     by, order = list(by), list(order)
-    bucket = F.to_date(F.col(order[0])) if bucket is None else bucket
-    rows = df.withColumn(BUCKET, bucket)
+    if bucket is None:
+        rows = with_density_buckets(df, by, order[0], target_rows)
+    else:
+        rows = df.withColumn(BUCKET, bucket)
     needed = list(dict.fromkeys([*by, *order, *carried]))
     # The last n rows of every (key, bucket): at most n per bucket.
     newest_first = Window.partitionBy(*by, BUCKET).orderBy(*[F.col(c).desc() for c in order])

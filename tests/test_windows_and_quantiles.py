@@ -29,7 +29,7 @@ def test_trailing_rows_match_plain_window(spark):
     df = _rows(spark)
     out = with_trailing_rows(df, ["account_id"], ["timestamp", "tx_id"], 6,
                              {"m": lambda w: F.avg("amount").over(w.rowsBetween(-6, 0)),
-                              "p": lambda w: F.lag("amount", 1).over(w)}, carried=["amount"])
+                              "p": lambda w: F.lag("amount", 1).over(w)}, carried=["amount"], target_rows=3)
     w = Window.partitionBy("account_id").orderBy("timestamp", "tx_id")
     plain = df.select("tx_id", F.avg("amount").over(w.rowsBetween(-6, 0)).alias("m"),
                       F.lag("amount", 1).over(w).alias("p"))
@@ -40,6 +40,17 @@ def test_trailing_rows_match_plain_window(spark):
         assert np.isclose(got[k][0], m) and got[k][1] == p
 
 
+def test_trailing_rows_with_day_buckets(spark):
+    df = _rows(spark, 300, seed=11)
+    out = with_trailing_rows(df, ["account_id"], ["timestamp", "tx_id"], 2,
+                             {"s": lambda w: F.sum("amount").over(w.rowsBetween(-2, 0))}, carried=["amount"],
+                             bucket=F.to_date("timestamp"))
+    w = Window.partitionBy("account_id").orderBy("timestamp", "tx_id")
+    want = {r["tx_id"]: r["s"] for r in df.select("tx_id", F.sum("amount").over(w.rowsBetween(-2, 0)).alias("s")).collect()}
+    got = {r["tx_id"]: r["s"] for r in out.select("tx_id", "s").collect()}
+    assert got.keys() == want.keys() and all(np.isclose(got[k], v) for k, v in want.items())
+
+
 def test_count_within_matches_brute_force(spark):
     df = _rows(spark, 400)
     got = {r["tx_id"]: r["c"] for r in count_within(df, ["account_id", "amount"], "timestamp", 30, "c").collect()}
