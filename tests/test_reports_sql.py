@@ -1,4 +1,4 @@
-"""Every report with a reference SQL file matches DuckDB over the same tables."""
+"""Every report that has a DuckDB SQL statement beside it returns the same rows as that statement."""
 
 from __future__ import annotations
 
@@ -28,12 +28,12 @@ KEYS = {
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, sf001, name):
+def test_report_matches_its_sql(spark, sf001, name):
     df = job(name)(spark, sf001)
     assert_same_rows(df, (SQL_DIR / f"{name}.sql").read_text(), sf001, KEYS.get(name))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_report_matches_its_sql_on_odd_rows(spark, odd, name):
     df = job(name)(spark, odd)
     assert_same_rows(df, (SQL_DIR / f"{name}.sql").read_text(), odd, KEYS.get(name))
