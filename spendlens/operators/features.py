@@ -129,11 +129,15 @@ def zscore_anomaly_days(df: DataFrame, threshold: float = 2.5, by: Sequence[str]
     return j.select(*by, "date", "daily_total", z.alias("z_score")).where(F.abs("z_score") > threshold)
 
 
-def recurring_charges(df: DataFrame, days: int = 30, by: Sequence[str] | None = None) -> DataFrame:
-    """Flag rows repeating the same key, normalised merchant and amount within +/- ``days`` x 24 hours."""
+def recurring_charges(df: DataFrame, days: int = 30, by: Sequence[str] | None = None,
+                      method: str = "buckets") -> DataFrame:
+    """Flag rows repeating the same key, normalised merchant and amount within +/- ``days`` x 24 hours.
+
+    ``method="prefix"`` keeps a single very frequent charge series from landing in one task.
+    """
     by = keys(by)
     rows = with_time_and_amount(df).select("tx_id", *by, "timestamp", "amount",
                                            normalize_merchant("merchant").alias("normalized_merchant"))
-    counted = count_within(rows, [*by, "normalized_merchant", "amount"], "timestamp", days)
+    counted = count_within(rows, [*by, "normalized_merchant", "amount"], "timestamp", days, method=method)
     return counted.select("tx_id", *by, "normalized_merchant", "amount", "transaction_count",
                           (F.col("transaction_count") >= 2).alias("is_recurring"))

@@ -92,9 +92,17 @@ def with_trailing_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], n
     return both.where(~F.col(CARRY)).drop(CARRY, BUCKET)
 
 
-def count_within(df: DataFrame, by: Sequence[str], ts: str, days: int, out: str = "transaction_count") -> DataFrame:
+def count_within(df: DataFrame, by: Sequence[str], ts: str, days: int, out: str = "transaction_count",
+                 method: str = "buckets", id_col: str = "tx_id") -> DataFrame:
     """Add ``out``: rows with the same ``by`` values whose time is within +/- ``days`` x 24 hours
-    (inclusive) of this row's, the row itself included."""
+    (inclusive) of this row's, the row itself included.
+
+    ``method="buckets"`` (one shuffle) groups by key and ``days``-wide time
+    bucket; ``method="prefix"`` splits even a single huge key across tasks
+    (see ``count_within_prefix``) at the price of more shuffles.
+    """
+    if method == "prefix":
+        return count_within_prefix(df, by, ts, days, out, id_col)
     by = list(by)
     span = days * MICROS_PER_DAY
     t = epoch_micros(ts)
@@ -109,6 +117,46 @@ def count_within(df: DataFrame, by: Sequence[str], ts: str, days: int, out: str
             .where(~F.col(CARRY)).drop(CARRY, BUCKET, "__t"))
 
 
+def count_within_prefix(df: DataFrame, by: Sequence[str], ts: str, days: int, out: str = "transaction_count",
+                        id_col: str = "tx_id") -> DataFrame:
+    """``count_within`` as a difference of prefix counts, for keys too large for one task.
+
+    Each row contributes a data event at its time and two query events at
+    time - span (counting data strictly before) and time + span (counting
+    data up to and including). Events are range-partitioned on (key, time),
+    so Spark cuts a hot key into many contiguous slices; a running count
+    within each (key, slice) plus the counts of the key's earlier slices (a
+    small per-slice table) gives every query its prefix count, and a row's
+    answer is its upper minus its lower prefix. ``id_col`` must identify rows.
+    """
+    by = list(by)
+    span = days * MICROS_PER_DAY
+    t = epoch_micros(ts)
+    base = df.withColumn("__t", t)
+    events = (base.select(*by, F.col("__t").alias("__x"), F.lit(1).alias("__kind"),
+                          F.lit(None).cast("string").alias("__rid"))
+              .unionByName(base.select(*by, (F.col("__t") - span).alias("__x"), F.lit(0).alias("__kind"),
+                                       F.col(id_col).cast("string").alias("__rid")))
+              .unionByName(base.select(*by, (F.col("__t") + span).alias("__x"), F.lit(2).alias("__kind"),
+                                       F.col(id_col).cast("string").alias("__rid"))))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (events.repartitionByRange(n, *by, "__x", "__kind", "__rid")
+              .withColumn("__slice", F.spark_partition_id()))
+    is_data = F.when(F.col("__kind") == 1, 1).otherwise(0)
+    within = Window.partitionBy(*by, "__slice").orderBy("__x", "__kind", "__rid").rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("__run", F.sum(is_data).over(within))
+    slices = ranged.groupBy(*by, "__slice").agg(F.sum(is_data).alias("__cnt"))
+    before = Window.partitionBy(*by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("__off", F.coalesce(F.sum("__cnt").over(before), F.lit(0))).drop("__cnt")
+    prefix = join_on(ranged.where(F.col("__kind") != 1), offsets, [*by, "__slice"])
+    prefix = prefix.withColumn("__c", F.col("__off") + F.col("__run"))
+    counts = prefix.groupBy("__rid").agg(
+        (F.sum(F.when(F.col("__kind") == 2, F.col("__c"))) - F.sum(F.when(F.col("__kind") == 0, F.col("__c"))))
+        .cast("bigint").alias(out))
+    return df.join(counts, F.col(id_col).cast("string") == F.col("__rid")).drop("__rid")
+
+
 def rolling_daily_means(days: DataFrame, by: Sequence[str] | None, spans: Mapping[str, int],
                         full_only: bool) -> DataFrame:
     """Means of ``daily_total`` over this and earlier active dates per key.

@@ -17,8 +17,10 @@ def one(df):
     return rows[0]
 
 
-def test_recurring_window_is_thirty_days_inclusive(spark):
-    out = {r["tx_id"]: r["is_recurring"] for r in features.recurring_charges(golden_ledger(spark)).collect()}
+@pytest.mark.parametrize("method", ["buckets", "prefix"])
+def test_recurring_window_is_thirty_days_inclusive(spark, method):
+    out = {r["tx_id"]: r["is_recurring"]
+           for r in features.recurring_charges(golden_ledger(spark), method=method).collect()}
     assert out["g1"] and out["g4"]
     assert not out["g6"]
 

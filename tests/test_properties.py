@@ -63,3 +63,10 @@ def test_rollups_add_up(spark, sf0001):
     for df, col in ((rollups.daily_spending(ledger), "daily_total"), (rollups.monthly_spending(ledger), "monthly_total"),
                     (rollups.category_totals(ledger), "total_amount")):
         assert df.agg(F.sum(col)).first()[0] == total
+
+
+def test_recurring_methods_agree(spark, sf0001):
+    ledger = read_ledger(spark, sf0001)
+    a = features.recurring_charges(ledger, method="buckets")
+    b = features.recurring_charges(ledger, method="prefix")
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,11 @@ def test_trailing_rows_with_day_buckets(spark):
     assert got.keys() == want.keys() and all(np.isclose(got[k], v) for k, v in want.items())
 
 
-def test_count_within_matches_brute_force(spark):
+@pytest.mark.parametrize("method", ["buckets", "prefix"])
+def test_count_within_matches_brute_force(spark, method):
     df = _rows(spark, 400)
-    got = {r["tx_id"]: r["c"] for r in count_within(df, ["account_id", "amount"], "timestamp", 30, "c").collect()}
+    got = {r["tx_id"]: r["c"] for r in
+           count_within(df, ["account_id", "amount"], "timestamp", 30, "c", method=method).collect()}
     rows = df.collect()
     span = dt.timedelta(days=30)
     for r in rows:
