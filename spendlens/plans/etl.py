@@ -60,12 +60,17 @@ def ingest_raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(raw_zone).select(*RAW_ZONE_COLUMNS)
 
 
-def curate(landing: DataFrame, recurring_days: int = 30) -> DataFrame:
-    """Clean, deduplicate, categorise (rules, then model relabel of Other) and flag recurring charges."""
+def curate(landing: DataFrame, recurring_days: int = 30, recurring_method: str = "prefix") -> DataFrame:
+    """Clean, deduplicate, categorise (rules, then model relabel of Other) and flag recurring charges.
+
+    The recurring count here spans all accounts, so one popular subscription
+    price is a very large key; the prefix-count method splits it across tasks.
+    """
     kept = with_normalized_merchant(clean_batch(landing)).drop("category")
     labelled = kept.withColumn("category", curated_category("mcc"))
     relabelled = relabel_other(labelled)
-    counted = count_within(relabelled, ["normalized_merchant", "amount"], "timestamp", recurring_days)
+    counted = count_within(relabelled, ["normalized_merchant", "amount"], "timestamp", recurring_days,
+                           method=recurring_method)
     return counted.select(*CURATED_COLUMNS[:-4], "transaction_count",
                           (F.col("transaction_count") >= 2).alias("is_recurring"),
                           F.year("timestamp").alias("year"), F.month("timestamp").alias("month"))
