@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from spendlens.functions.rules import coarse_category
 from spendlens.models import autoencoder as ae
 from spendlens.models import forecasters as fc
-from spendlens.models import isolation_forest as iforest
 from spendlens.models.runs import (REGISTRY_SCHEMA, RUNS_SCHEMA, append_run_frame, append_runs, compare_models,
                                    keep_recent_runs, latest_versions, promote_best_models, run_row)
 from spendlens.models.text_classifier import fit_and_predict, stratified_split

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import normalize_merchant, parse_amount, parse_event_time
 from spendlens.functions.rules import coarse_category, curated_category
