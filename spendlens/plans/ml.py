@@ -159,7 +159,9 @@ def forecasting_experiments(spark: SparkSession, tables_dir: str, runs_root: str
                                      "forecast_mean", "forecast_std"])
 
     ship_package(spark)
-    results = spread_for_python(series, ACCOUNT).groupBy("account_id").applyInPandas(sweep, EXPERIMENT_SCHEMA).checkpoint()
+    results = (spread_for_python(series, ACCOUNT).groupBy("account_id").applyInPandas(sweep, EXPERIMENT_SCHEMA)
+               .withColumns({c: F.when(F.isnan(c), None).otherwise(F.col(c)) for c in ("forecast_mean", "forecast_std")})
+               .checkpoint())
     now = F.lit(dt.datetime.now().replace(tzinfo=None)).cast("timestamp_ntz")
     runs = results.select(
         F.expr("uuid()").alias("run_id"), F.lit(new_workspace(spark, "sweep").rsplit("-", 1)[-1]).alias("sweep_id"),

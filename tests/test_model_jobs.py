@@ -81,3 +81,9 @@ def test_forecast_accuracy_marks_one_best_model(spark, sf0001):
     per = out.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("is_best").cast("int")).alias("b"))
     assert per.where("n != 2 OR b > 1").isEmpty()
     assert out.where("mae < 0 OR rmse < mae - 1e-9").isEmpty()
+
+
+def test_ensemble_band_is_null_without_enough_history(spark, sf0001):
+    out = forecast.ensemble_forecast(spark, sf0001, band_min_dates=10_000)
+    assert out.where(F.isnan("lower_bound") | F.isnan("upper_bound")).isEmpty()
+    assert out.where(F.col("lower_bound").isNotNull()).isEmpty()
