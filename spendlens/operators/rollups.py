@@ -129,17 +129,25 @@ def monthly_trend(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
 
 
 def spending_patterns(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-    """Long form: mean amount by weekday name and by hour, and total amount by month of year."""
+    """Long form: mean amount by weekday name and by hour, and total amount by month of year.
+
+    One grouping-sets aggregate computes all three dimensions in a single scan.
+    """
     by = keys(by)
-    rows = with_time_and_amount(df)
-    by_day = (rows.groupBy(*by, F.date_format("timestamp", "EEEE").alias("bucket"))
-              .agg(exact_mean("amount").alias("value")).withColumn("dimension", F.lit("day_of_week")))
-    by_hour = (rows.groupBy(*by, F.hour("timestamp").cast("string").alias("bucket"))
-               .agg(exact_mean("amount").alias("value")).withColumn("dimension", F.lit("hour")))
-    by_month = (rows.groupBy(*by, F.month("timestamp").cast("string").alias("bucket"))
-                .agg(F.sum("amount").cast("double").alias("value")).withColumn("dimension", F.lit("month")))
-    cols = [*by, "dimension", "bucket", "value"]
-    return by_day.select(cols).unionByName(by_hour.select(cols)).unionByName(by_month.select(cols))
+    ts = F.col("timestamp")
+    rows = with_time_and_amount(df).select(
+        *by, F.date_format(ts, "EEEE").alias("__dow"), F.hour(ts).cast("string").alias("__hour"),
+        F.month(ts).cast("string").alias("__month"), "amount")
+    sets = [[*by, "__dow"], [*by, "__hour"], [*by, "__month"]]
+    g = rows.groupingSets(sets, *by, "__dow", "__hour", "__month").agg(
+        F.sum("amount").alias("__sum"), F.count(F.lit(1)).alias("__n"),
+        F.grouping("__dow").alias("__g_dow"), F.grouping("__hour").alias("__g_hour"))
+    dimension = (F.when(F.col("__g_dow") == 0, F.lit("day_of_week"))
+                 .when(F.col("__g_hour") == 0, F.lit("hour")).otherwise(F.lit("month")))
+    bucket = F.coalesce(F.col("__dow"), F.col("__hour"), F.col("__month"))
+    value = F.when(dimension == "month", F.col("__sum").cast("double")).otherwise(
+        F.col("__sum").cast("double") / F.col("__n"))
+    return g.select(*by, dimension.alias("dimension"), bucket.alias("bucket"), value.alias("value"))
 
 
 def _weekday_hour_grid(cells: DataFrame, by: list[str], value: str, zero: Column) -> DataFrame:
