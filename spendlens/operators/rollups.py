@@ -196,15 +196,17 @@ def category_month_trends(df: DataFrame, by: Sequence[str] | None = None) -> Dat
 
 
 def spending_overview(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-    """Signed-flow overview: each day's negated total and each category's absolute total."""
+    """Signed-flow overview: each day's negated total and each category's absolute total (one scan)."""
     by = keys(by)
-    rows = with_time_and_amount(df)
-    daily = (rows.groupBy(*by, F.date_format(F.to_date("timestamp"), "yyyy-MM-dd").alias("label"))
-             .agg((-F.sum("amount")).alias("value")).withColumn("kind", F.lit("daily")))
-    cats = (rows.where(F.col("category").isNotNull()).groupBy(*by, F.col("category").alias("label"))
-            .agg(F.abs(F.sum("amount")).alias("value")).withColumn("kind", F.lit("category")))
-    cols = [*by, "kind", "label", "value"]
-    return daily.select(cols).unionByName(cats.select(cols))
+    rows = with_time_and_amount(df).select(
+        *by, F.date_format(F.to_date("timestamp"), "yyyy-MM-dd").alias("__day"), "category", "amount")
+    g = rows.groupingSets([[*by, "__day"], [*by, "category"]], *by, "__day", "category").agg(
+        F.sum("amount").alias("__sum"), F.grouping("__day").alias("__g_day"))
+    daily = F.col("__g_day") == 0
+    out = g.where(daily | F.col("category").isNotNull())
+    return out.select(*by, F.when(daily, F.lit("daily")).otherwise(F.lit("category")).alias("kind"),
+                      F.when(daily, F.col("__day")).otherwise(F.col("category")).alias("label"),
+                      F.when(daily, -F.col("__sum")).otherwise(F.abs(F.col("__sum"))).alias("value"))
 
 
 def filter_domain(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
