@@ -140,24 +140,31 @@ def seasonality(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
 
 
 def executive_summary(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-    """Total, count, mean, top category and merchant (largest sums, ties to the first name), date range."""
+    """Total, count, mean, top category and merchant (largest sums, ties to the first name), date range.
+
+    Account totals, category sums and merchant sums come from one grouping-sets
+    aggregate (a single scan); a second, per-account aggregate picks the tops.
+    """
     by = keys(by)
-    rows = with_time_and_amount(df)
-    base = rows.groupBy(*by).agg(F.sum("amount").alias("total_amount"),
-                                 F.count(F.lit(1)).alias("total_transactions"),
-                                 exact_mean("amount").alias("avg_transaction"),
-                                 F.min(F.to_date("timestamp")).alias("first_date"),
-                                 F.max(F.to_date("timestamp")).alias("last_date"))
-
-    def top(col: str) -> DataFrame:
-        sums = rows.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.sum("amount").alias("__s"))
-        return sums.groupBy(*by).agg(
-            F.min(F.struct((-F.col("__s")).alias("k"), F.col(col).alias("v"))).alias("__t")
-        ).select(*by, F.col("__t.v").alias(f"top_{col}"))
-
-    out = join_on(join_on(base, top("category"), by, "left"), top("merchant"), by, "left")
-    return out.select(*by, "total_amount", "total_transactions", "avg_transaction", "top_category",
-                      "top_merchant", "first_date", "last_date")
+    rows = with_time_and_amount(df).select(*by, "category", "merchant", "amount",
+                                           F.to_date("timestamp").alias("__d"))
+    g = rows.groupingSets([by, [*by, "category"], [*by, "merchant"]], *by, "category", "merchant").agg(
+        F.sum("amount").alias("__s"), F.count(F.lit(1)).alias("__n"), F.min("__d").alias("__first"),
+        F.max("__d").alias("__last"), F.grouping("category").alias("__gc"), F.grouping("merchant").alias("__gm"))
+    whole = (F.col("__gc") == 1) & (F.col("__gm") == 1)
+    by_cat = (F.col("__gc") == 0) & F.col("category").isNotNull()
+    by_mer = (F.col("__gm") == 0) & F.col("merchant").isNotNull()
+    out = g.groupBy(*by).agg(
+        F.max(F.when(whole, F.col("__s"))).alias("total_amount"),
+        F.max(F.when(whole, F.col("__n"))).alias("total_transactions"),
+        F.max(F.when(whole, F.col("__first"))).alias("first_date"),
+        F.max(F.when(whole, F.col("__last"))).alias("last_date"),
+        F.min(F.when(by_cat, F.struct((-F.col("__s")).alias("k"), F.col("category").alias("v")))).alias("__tc"),
+        F.min(F.when(by_mer, F.struct((-F.col("__s")).alias("k"), F.col("merchant").alias("v")))).alias("__tm"))
+    return out.select(*by, "total_amount", "total_transactions",
+                      (F.col("total_amount").cast("double") / F.col("total_transactions")).alias("avg_transaction"),
+                      F.col("__tc.v").alias("top_category"), F.col("__tm.v").alias("top_merchant"),
+                      "first_date", "last_date")
 
 
 def _health_parts(rows: DataFrame, by: list[str]) -> DataFrame:
