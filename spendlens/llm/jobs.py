@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import contamination, language, near_duplicates, packing, sharding, token_files, tokens, warc
+from spendlens.llm import contamination, language, near_duplicates, packing, repeats, sharding, token_files, tokens, warc
 from spendlens.session import new_workspace
 from spendlens.sources.tables import read_table
 
@@ -26,10 +26,14 @@ def token_file_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of at most 1024 tokens."""
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json", tokenizer_dir), end_id=0, size=1024)
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens and return every piece's place and checksum."""
-    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"),
-                                    _tokenizer("byte_bpe_50k.json", tokenizer_dir), end_id=0, size=1024)
+    pieces = pack(read_table(spark, tables_dir, "documents"), tokenizer_dir)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "sequence_length")
 
@@ -67,3 +71,10 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every 400-byte passage that occurs more than once over all documents and describe what is left."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

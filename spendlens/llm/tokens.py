@@ -5,11 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
-import numpy as np
-
-MAX_CACHED_WORDS = 1_200_000
+MAX_CACHED_WORDS = 1_500_000
 # White space for str.split() and re, but symbols for the tokenizers.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 WORD_WITH_SPACE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -39,27 +38,24 @@ class TokenEncoder:
         self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens."""
         if self.split is None:
             return self._encode(texts)
-        out = []
-        for text in texts:
-            if any(c in text for c in SEPARATOR_CONTROLS):
-                out.append(self._encode([text])[0])
-                continue
-            words = self.split(text)
-            new = [w for w in set(words) if w not in self.words]
-            if new:
-                if len(self.words) + len(new) > MAX_CACHED_WORDS:
-                    self.words.clear()
-                    new = list(set(words))
-                self.words.update(zip(new, self._encode(new), strict=True))
-            out.append(b"".join(map(self.words.__getitem__, words)))
-        return out
+        whole = [any(c in text for c in SEPARATOR_CONTROLS) for text in texts]
+        words = [[] if apart else self.split(text) for text, apart in zip(texts, whole, strict=True)]
+        ids = [list(map(self.words.get, row)) for row in words]
+        new = list({w for row, found in zip(words, ids, strict=True) if None in found
+                    for w, known in zip(row, found, strict=True) if known is None})
+        encoded = dict(zip(new, self._encode(new), strict=True))
+        if len(self.words) < MAX_CACHED_WORDS:  # words seen early are the frequent ones
+            self.words.update(encoded)
+        return [self._encode([text])[0] if apart else
+                b"".join([encoded[w] if known is None else known for w, known in zip(row, found, strict=True)]
+                         if None in found else found)
+                for text, apart, row, found in zip(texts, whole, words, ids, strict=True)]
 
 
 def _word_splitter(spec: dict):
