@@ -62,24 +62,20 @@ def repeated_windows(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray
     lengths = np.array([len(t) for t in texts])
     ends = np.cumsum(lengths)
     pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-    room = np.arange(len(data) - 1) - np.repeat(ends - lengths, lengths)  # bytes of the same text before this one
-    # Round 0: the suffixes that start at any byte or at the end of a text, all alike.
-    order = np.concatenate([np.arange(len(data) - 1), ends]).astype(np.int32)
-    before = np.concatenate([room, lengths]).astype(np.int32)
+    # Round 0: the ends of all windows, all alike.
+    order = np.concatenate([np.arange(e - n + LENGTH, e + 1) for e, n in zip(ends, lengths, strict=True)]).astype(np.int32)
     block = np.zeros(len(order), np.int32)
+    border = np.zeros(len(order), bool)
     for _ in range(LENGTH // 2):
-        inside = before >= 2
-        order, before, block = order[inside] - 2, before[inside] - 2, block[inside]
+        order -= 2
         symbols = pairs[order]
         moved = np.argsort(symbols, kind="stable")
-        order, before, block, symbols = order[moved], before[moved], block[moved], symbols[moved]
-        border = np.empty(len(order), bool)
-        border[:1] = False
+        order, block, symbols = order[moved], block[moved], symbols[moved]
         border[1:] = (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])
         block = np.cumsum(border, dtype=np.int32)
     text = np.searchsorted(ends, order, side="right")
     repeated = np.bincount(block, weights=copies[text])[block] >= 2
-    return text[repeated], before[repeated]
+    return text[repeated], (order - (ends - lengths)[text])[repeated]
 
 
 def _compare(stretch_texts: DataFrame) -> DataFrame:
