@@ -78,7 +78,7 @@ def likeness(left: Column, right: Column) -> Column:
     def of(a: pd.Series, b: pd.Series) -> pd.Series:
         result = (a == b).to_numpy(float)
         both = np.flatnonzero((a != "") & (b != ""))
-        x, y = (np.frombuffer(b"".join(map(base64.b64decode, s.iloc[both])), np.uint8).reshape(len(both), -1)
+        x, y = (np.frombuffer(b"".join(map(base64.b64decode, s.iloc[both])), np.uint8).reshape(len(both), BINS * BITS // 8)
                 for s in (a, b))
         differ = x ^ y
         same = ((differ >> BITS == 0).mean(axis=1) + (differ & ((1 << BITS) - 1) == 0).mean(axis=1)) / 2
