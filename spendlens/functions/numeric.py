@@ -20,9 +20,3 @@ def round_half_away(c, digits: int = 2) -> Column:
     """Round a double to ``digits`` places with halves away from zero, judged on its
     shortest decimal form (so 1.005 rounds to 1.01)."""
     return F.round(_col(c).cast("decimal(38,10)"), digits).cast("double")
-
-
-def share_squares(total: Column, grand: Column) -> Column:
-    """(total / grand) squared as a double, NULL when grand is 0."""
-    share = F.try_divide(total.cast("double"), grand.cast("double"))
-    return share * share

@@ -1,52 +1,41 @@
 """Relabel rule-unmatched transactions with a classifier over merchant and amount.
 
 Rows the merchant-code rules label (anything but ``Other``) train a
-multinomial logistic regression on one-hot normalised merchant plus amount;
-``Other`` rows whose merchant was seen in training take the predicted
-label. Unseen merchants, or a batch with no labelled rows, stay ``Other``.
-All fitting and scoring are MLlib stages, distributed over the data.
+multinomial logistic regression on the merchant's hashed words, its whole name
+and the amount. Every ``Other`` row takes the predicted label, unseen merchants
+too, as they share words with known ones. The feature width is fixed, so the
+model does not grow with the number of merchants.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HASHED_WORDS = 1 << 13
+
 
 def relabel_other(df: DataFrame, label: str = "category", text: str = "normalized_merchant",
                   other: str = "Other", max_iter: int = 50) -> DataFrame:
-    """Return ``df`` with ``label`` replaced by a prediction on ``other`` rows with a known merchant."""
-    features = df.select("tx_id", F.concat(F.lit("m:"), F.coalesce(F.col(text), F.lit(""))).alias("__text"),
-                         F.col("amount").cast("double").alias("__amount"), label)
-    train = features.where(F.col(label) != other)
-    n_labels = train.select(label).distinct().count()
-    if n_labels == 0:
-        return df
-    if n_labels == 1:
-        only = train.select(label).first()[0]
-        known = train.select(F.col("__text").alias("__known")).distinct()
-        return _apply(df, features.where(F.col(label) == other).join(known, F.col("__text") == F.col("__known"))
-                      .select("tx_id", F.lit(only).alias("__pred")), label, other)
-    text_index = StringIndexer(inputCol="__text", outputCol="__text_idx", handleInvalid="keep")
-    label_index = StringIndexer(inputCol=label, outputCol="__label_idx")
-    encoder = OneHotEncoder(inputCol="__text_idx", outputCol="__text_vec")
-    assembler = VectorAssembler(inputCols=["__text_vec", "__amount"], outputCol="__features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="__features", labelCol="__label_idx", predictionCol="__pred_idx",
-                            family="multinomial", maxIter=max_iter)
-    model = Pipeline(stages=[text_index, label_index, encoder, assembler, lr]).fit(train)
-    vocabulary = model.stages[0].labels
-    back = IndexToString(inputCol="__pred_idx", outputCol="__pred", labels=model.stages[1].labels)
-    candidates = features.where(F.col(label) == other)
-    scored = back.transform(model.transform(candidates.drop(label)))
-    seen = scored.where(F.col("__text_idx") < len(vocabulary)).select("tx_id", "__pred")
-    return _apply(df, seen, label, other)
-
-
-def _apply(df: DataFrame, predictions: DataFrame, label: str, other: str) -> DataFrame:
-    p = predictions.select(F.col("tx_id").alias("__pid"), "__pred")
-    j = df.join(p, df["tx_id"] == p["__pid"], "left")
-    return j.withColumn(label, F.when((F.col(label) == other) & F.col("__pred").isNotNull(), F.col("__pred"))
-                        .otherwise(F.col(label))).drop("__pid", "__pred")
+    """Return ``df`` with ``label`` predicted on ``other`` rows; unchanged when no row has another label."""
+    name = F.coalesce(F.col(text), F.lit(""))
+    rows = df.withColumns({"__words": F.array_append(F.split(name, " +"), F.concat(F.lit("="), name)),
+                           "__amount": F.coalesce(F.col("amount").cast("double"), F.lit(0.0))})
+    train = rows.where(F.col(label) != other).select(label, "__words", "__amount")
+    labels = train.select(label).distinct().limit(2).collect()
+    if len(labels) < 2:
+        known = F.lit(labels[0][0]) if labels else F.col(label)
+        return df.withColumn(label, F.when(F.col(label) == other, known).otherwise(F.col(label)))
+    index = StringIndexer(inputCol=label, outputCol="__label").fit(train)
+    model = Pipeline(stages=[
+        HashingTF(inputCol="__words", outputCol="__hashed", numFeatures=HASHED_WORDS),
+        VectorAssembler(inputCols=["__hashed", "__amount"], outputCol="__features"),
+        LogisticRegression(featuresCol="__features", labelCol="__label", predictionCol="__index",
+                           rawPredictionCol="__raw", probabilityCol="__probability", family="multinomial",
+                           maxIter=max_iter)]).fit(index.transform(train))
+    named = IndexToString(inputCol="__index", outputCol="__predicted", labels=index.labels).transform(model.transform(rows))
+    return (named.withColumn(label, F.when(F.col(label) == other, F.col("__predicted")).otherwise(F.col(label)))
+            .select(*df.columns))

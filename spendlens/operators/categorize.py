@@ -32,12 +32,3 @@ def categorize_merchant(df: DataFrame, merchants: DataFrame, max_broadcast_rows:
     j = df.join(lookup, df["merchant"] == lookup["__name"], "left")
     return j.select("tx_id", "merchant", "category",
                     F.coalesce(F.col("__dir_category"), F.lit(COARSE_DEFAULT)).alias("merchant_category"))
-
-
-def backfill_category(df: DataFrame, predictions: DataFrame, default: str = "Other",
-                      label: str = "category", predicted: str = "predicted_category") -> DataFrame:
-    """Rows labelled ``default`` take the predicted label (when one exists); others keep theirs."""
-    p = predictions.select(F.col("tx_id").alias("__pid"), F.col(predicted).alias("__pred"))
-    j = df.join(p, df["tx_id"] == p["__pid"], "left")
-    return j.withColumn(label, F.when((F.col(label) == default) & F.col("__pred").isNotNull(), F.col("__pred"))
-                        .otherwise(F.col(label))).drop("__pid", "__pred")

@@ -24,6 +24,7 @@ def subscriptions(df: DataFrame, by: Sequence[str] | None = None, min_charges: i
     """Per key, normalised merchant and amount with at least ``min_charges`` recurring charges:
     count, first and last charge, median gap in days, cadence and the next expected date."""
     by = keys(by)
+    df = df.where("merchant is not null and amount > 0")  # refunds and unnamed charges are no subscriptions
     flagged = recurring_charges(df, 30, by).where("is_recurring")
     times = df.select("tx_id", "timestamp")
     series_key = [*by, "normalized_merchant", "amount"]

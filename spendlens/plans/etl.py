@@ -66,7 +66,8 @@ def curate(landing: DataFrame, recurring_days: int = 30, recurring_method: str =
     The recurring count here spans all accounts, so one popular subscription
     price is a very large key; the prefix-count method splits it across tasks.
     """
-    kept = with_normalized_merchant(clean_batch(landing)).drop("category")
+    # Stored once: the classifier and the recurring count each read it several times.
+    kept = with_normalized_merchant(clean_batch(landing)).drop("category").checkpoint()
     labelled = kept.withColumn("category", curated_category("mcc"))
     relabelled = relabel_other(labelled)
     counted = count_within(relabelled, ["normalized_merchant", "amount"], "timestamp", recurring_days,
@@ -230,14 +231,14 @@ def data_source_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# Views a user's SQL can refer to, by name.
+# Refunds per channel: the statement that runs when the user gives none.
 DEFAULT_ANALYTICS_SQL = """
-SELECT category, date_trunc('MONTH', timestamp) AS month, SUM(amount) AS total_amount,
-       COUNT(*) AS transaction_count, AVG(amount) AS avg_amount
+SELECT coalesce(channel, 'unknown') AS channel,
+       count_if(amount < 0) AS refunds,
+       count_if(amount < 0) / count(amount) AS refund_rate,
+       -coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS refunded
 FROM transactions
-WHERE timestamp >= TIMESTAMP_NTZ'2024-01-01 00:00:00'
-GROUP BY category, date_trunc('MONTH', timestamp)
-ORDER BY month DESC, total_amount DESC
+GROUP BY ALL
 """
 
 

@@ -15,7 +15,7 @@ from spendlens.functions.rules import coarse_category
 from spendlens.models import autoencoder as ae
 from spendlens.models import forecasters as fc
 from spendlens.models.runs import (REGISTRY_SCHEMA, RUNS_SCHEMA, append_run_frame, append_runs, compare_models,
-                                   keep_recent_runs, latest_versions, promote_best_models, run_row)
+                                   remove_old_runs, latest_versions, promote_best_models, run_row)
 from spendlens.models.text_classifier import fit_and_predict, stratified_split
 from spendlens.operators.features import zscore_anomalies
 from spendlens.operators.insights import category_growth, risk_score, seasonality
@@ -25,6 +25,7 @@ from spendlens.operators.rollups import gap_filled_daily_series, with_time_and_a
 from spendlens.plans.anomaly import expanded_anomaly_features, forest_scores
 from spendlens.plans.forecast import arima_frame, seasonal_trend_frame
 from spendlens.session import new_workspace, ship_package, spread_for_python
+from spendlens.sources.storage import path_exists, write_version
 from spendlens.sources.tables import read_ledger, read_table
 
 ACCOUNT = ["account_id"]
@@ -121,6 +122,8 @@ EXPERIMENT_SCHEMA = ("account_id string, algorithm string, forecast_periods int,
 HORIZONS = (7, 14, 30)
 MODES = ("additive", "multiplicative")
 ORDERS = ((1, 1, 1), (2, 1, 2), (1, 1, 2))
+SWEEP_ORDER = [f"{name}|{h}|{setting}" for h in HORIZONS
+               for name, settings in (("seasonal_trend", MODES), ("arima", ORDERS)) for setting in settings]
 
 
 def _sweep_account(y: np.ndarray) -> list[tuple]:
@@ -165,7 +168,8 @@ def forecasting_experiments(spark: SparkSession, tables_dir: str, runs_root: str
     now = F.lit(dt.datetime.now().replace(tzinfo=None)).cast("timestamp_ntz")
     runs = results.select(
         F.expr("uuid()").alias("run_id"), F.lit(new_workspace(spark, "sweep").rsplit("-", 1)[-1]).alias("sweep_id"),
-        F.lit(0).alias("grid_position"), F.lit("forecasting").alias("experiment"), "algorithm", "account_id",
+        (F.array_position(F.lit(SWEEP_ORDER), F.concat_ws("|", "algorithm", "forecast_periods", "setting")) - 1)
+        .cast("int").alias("grid_position"), F.lit("forecasting").alias("experiment"), "algorithm", "account_id",
         F.create_map(F.lit("forecast_periods"), F.col("forecast_periods").cast("string"),
                      F.lit("setting"), F.col("setting")).alias("params"),
         F.when(F.col("status") == "finished", F.create_map(F.lit("forecast_mean"), F.col("forecast_mean"),
@@ -186,11 +190,8 @@ def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def promote_best_models_job(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Append the winners to a model registry (new versions, Production) and return the appended rows."""
     root = registry_root or new_workspace(spark, "registry")
-    try:
-        registry = spark.read.schema(REGISTRY_SCHEMA).parquet(root)
-        registry.limit(1).count()
-    except Exception:  # a registry that does not exist yet is empty
-        registry = spark.createDataFrame([], REGISTRY_SCHEMA)
+    exists = path_exists(spark, root)
+    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(root) if exists else spark.createDataFrame([], REGISTRY_SCHEMA)
     new = promote_best_models(read_table(spark, tables_dir, "model_runs"), registry).checkpoint()
     new.write.mode("append").parquet(root)
     latest_versions(spark.read.parquet(root)).createOrReplaceTempView("latest_model_versions")
@@ -199,12 +200,14 @@ def promote_best_models_job(spark: SparkSession, tables_dir: str, registry_root:
 
 def cleanup_old_runs(spark: SparkSession, tables_dir: str, as_of: str = "2024-12-31",
                      runs_root: str | None = None) -> DataFrame:
-    """Rewrite the runs table keeping runs started within seven days of ``as_of``; return the kept runs."""
+    """Remove runs started more than seven days before ``as_of`` from the runs table and return what stays.
+
+    Without ``runs_root`` the table is a copy of ``model_runs``.
+    """
     root = runs_root or new_workspace(spark, "runs")
-    kept = keep_recent_runs(read_table(spark, tables_dir, "model_runs"), as_of, 7)
-    target = f"{root}/kept-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    kept.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    if runs_root is None:
+        write_version(read_table(spark, tables_dir, "model_runs"), root)
+    return remove_old_runs(spark, root, as_of, 7)
 
 
 # ---------------------------------------------------------------- recommendations
@@ -248,7 +251,7 @@ def ml_full_run(spark: SparkSession, tables_dir: str, report_root: str | None =
     series = gap_filled_daily_series(ledger, []).select(
         F.lit(None).cast("string").alias("account_id"), "date", F.col("amount").cast("double").alias("y"))
     for name, frame in (("seasonal_trend", lambda: seasonal_trend_frame(series, 30)),
-                        ("arima", lambda: arima_frame(series, (1, 1, 1), 30))):
+                        ("arima", lambda: arima_frame(series, (1, 1, 1), 30, skip_failed=False))):
         try:
             s = (frame().where("is_forecast")
                  .agg(F.avg("predicted_amount").alias("m"), F.stddev_samp("predicted_amount").alias("s")).first())

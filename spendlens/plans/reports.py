@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import features, insights, rollups, series, topk
 from spendlens.operators.categorize import categorize_mcc as _categorize_mcc
 from spendlens.operators.categorize import categorize_merchant as _categorize_merchant
-from spendlens.operators.quantiles import approx_distinct, approx_quantiles
+from spendlens.operators.quantiles import approx_quantiles
+from spendlens.session import new_workspace
+from spendlens.sources.storage import write_version
 from spendlens.sources.tables import read_ledger, read_table
 
 ACCOUNT = ["account_id"]
@@ -158,8 +160,11 @@ def spending_alerts(spark: SparkSession, tables_dir: str, as_of: str = "2024-09-
     return insights.spending_alerts(_ledger(spark, tables_dir), read_table(spark, tables_dir, "accounts"), as_of)
 
 
-def spending_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.spending_report(_ledger(spark, tables_dir), ACCOUNT)
+def spending_report(spark: SparkSession, tables_dir: str, texts_root: str | None = None) -> DataFrame:
+    """Report figures per account; also writes one readable text per account as a table at ``texts_root``."""
+    report = insights.spending_report(_ledger(spark, tables_dir), ACCOUNT)
+    write_version(insights.render_report(report), texts_root or new_workspace(spark, "report-texts"))
+    return report
 
 
 def category_comparison(spark: SparkSession, tables_dir: str, as_of: str = "2024-09-15") -> DataFrame:
@@ -271,7 +276,8 @@ def approx_daily_distinct_merchants(spark: SparkSession, tables_dir: str) -> Dat
 
     rows = rollups.with_time_and_amount(_ledger(spark, tables_dir))
     return rows.groupBy("account_id", F.to_date("timestamp").alias("date")).agg(
-        approx_distinct("merchant", 0.01).alias("distinct_merchants"),
+        # A sketch of about 0.7 % error that starts as a short list: most days see few merchants.
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("merchant", 14)), F.lit(0)).alias("distinct_merchants"),
         F.count(F.lit(1)).alias("transaction_count"))
 
 

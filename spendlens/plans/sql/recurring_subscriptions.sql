@@ -1,7 +1,7 @@
 -- Repeated same-merchant same-amount charges per account with at least three recurring charges.
 WITH r AS (SELECT tx_id, account_id, amount, timestamp,
                   regexp_replace(lower(merchant), '[^a-z0-9 ]', '', 'g') AS normalized_merchant
-           FROM ledger WHERE timestamp IS NOT NULL AND amount IS NOT NULL),
+           FROM ledger WHERE timestamp IS NOT NULL AND amount > 0 AND merchant IS NOT NULL),
 c AS (SELECT *, count(*) OVER (PARTITION BY account_id, normalized_merchant, amount ORDER BY timestamp
                                RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 30 DAY FOLLOWING) AS n
       FROM r),
