@@ -8,9 +8,14 @@ import re
 from array import array
 from functools import cache
 
+import numpy as np
+
 MAX_CACHED_WORDS = 1_500_000
 # White space for str.split() and re, but symbols for the tokenizers.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
+# Letters, then marks: every supported tokenizer encodes the two apart. No apostrophe, which may start a contraction.
+PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+DIVIDER = "0"  # a token of its own between letters
 WORD_WITH_SPACE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 
 
@@ -25,7 +30,8 @@ class TokenEncoder:
 
     Both supported kinds of tokenizer never join text across a word boundary,
     so the ids of a text are those of its words in a row; each word is encoded
-    once per worker. Other tokenizers encode whole texts.
+    once per worker, and so are the letters that words with different closing
+    marks share. Other tokenizers encode whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -34,28 +40,57 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.split = _word_splitter(json.loads(tokenizer_json))
+        spec = json.loads(tokenizer_json)
+        self.split = _word_splitter(spec)
+        self.fold = str.lower if "Lowercase" in json.dumps(spec.get("normalizer")) else str
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_letters(self, runs: list[str]) -> list[bytes]:
+        """Ids of runs of letters, encoded as one text with dividers: far cheaper than one call each."""
+        divider = np.frombuffer(self._encode([DIVIDER])[0], np.uint32)[0]
+        out = []
+        for at in range(0, len(runs), 1000):
+            ids = self._encode([DIVIDER.join([*runs[at:at + 1000], ""])])[0]
+            start = 0
+            for end in (np.flatnonzero(np.frombuffer(ids, np.uint32) == divider) * 4).tolist():
+                out.append(ids[start:end])
+                start = end + 4
+        return out
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each of the distinct ``words``."""
+        plain, other = {}, []
+        for word in words:
+            match = PLAIN_WORD.fullmatch(word)
+            if match:
+                plain[word] = self.fold(match[1]), match[2]
+            else:
+                other.append(word)
+        letters = list({a for a, _ in plain.values() if a not in self.parts})
+        marks = list({b for _, b in plain.values() if b not in self.parts})
+        self.parts.update(zip(letters, self._encode_letters(letters), strict=True))
+        self.parts.update(zip(marks, self._encode(marks), strict=True))
+        ids = {w: self.parts[a] + self.parts[b] for w, (a, b) in plain.items()}
+        if len(self.parts) > MAX_CACHED_WORDS:
+            self.parts = {"": b""}
+        return ids | dict(zip(other, self._encode(other), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens."""
         if self.split is None:
             return self._encode(texts)
         whole = [any(c in text for c in SEPARATOR_CONTROLS) for text in texts]
         words = [[] if apart else self.split(text) for text, apart in zip(texts, whole, strict=True)]
-        ids = [list(map(self.words.get, row)) for row in words]
-        new = list({w for row, found in zip(words, ids, strict=True) if None in found
-                    for w, known in zip(row, found, strict=True) if known is None})
-        encoded = dict(zip(new, self._encode(new), strict=True))
-        if len(self.words) < MAX_CACHED_WORDS:  # words seen early are the frequent ones
-            self.words.update(encoded)
-        return [self._encode([text])[0] if apart else
-                b"".join([encoded[w] if known is None else known for w, known in zip(row, found, strict=True)]
-                         if None in found else found)
-                for text, apart, row, found in zip(texts, whole, words, ids, strict=True)]
+        if len(self.words) > MAX_CACHED_WORDS:
+            self.words = {}
+        self.words.update(self._encode_words([w for w in set().union(*words) if w not in self.words]))
+        ids = self.words.__getitem__
+        return [self._encode([text])[0] if apart else b"".join(map(ids, row))
+                for text, apart, row in zip(texts, whole, words, strict=True)]
 
 
 def _word_splitter(spec: dict):
