@@ -7,10 +7,12 @@ import os
 import re
 from array import array
 from functools import cache
+from itertools import islice
 
 import numpy as np
 
-MAX_CACHED_WORDS = 1_500_000
+# Words held by a worker, about 100 MB; when full, only the first ones stay: frequent words are seen early.
+MAX_CACHED_WORDS, KEPT_WORDS = 400_000, 200_000
 # White space for str.split() and re, but symbols for the tokenizers.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 # Letters, then marks: every supported tokenizer encodes the two apart. No apostrophe, which may start a contraction.
@@ -75,8 +77,7 @@ class TokenEncoder:
         self.parts.update(zip(letters, self._encode_letters(letters), strict=True))
         self.parts.update(zip(marks, self._encode(marks), strict=True))
         ids = {w: self.parts[a] + self.parts[b] for w, (a, b) in plain.items()}
-        if len(self.parts) > MAX_CACHED_WORDS:
-            self.parts = {"": b""}
+        self.parts = _bounded(self.parts)
         return ids | dict(zip(other, self._encode(other), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -85,14 +86,17 @@ class TokenEncoder:
             return self._encode(texts)
         whole = [any(c in text for c in SEPARATOR_CONTROLS) for text in texts]
         words = [[] if apart else self.split(text) for text, apart in zip(texts, whole, strict=True)]
-        if len(self.words) > MAX_CACHED_WORDS:
-            self.words = {}
+        self.words = _bounded(self.words)
         self.words.update(self._encode_words([w for w in set().union(*words) if w not in self.words]))
         ids = self.words.__getitem__
         return [self._encode([text])[0] if apart else b"".join(map(ids, row))
                 for text, apart, row in zip(texts, whole, words, strict=True)]
 
 
+def _bounded(words: dict[str, bytes]) -> dict[str, bytes]:
+    return words if len(words) <= MAX_CACHED_WORDS else dict(islice(words.items(), KEPT_WORDS))
+
+
 def _word_splitter(spec: dict):
     """How to cut a text into parts that the tokenizer encodes independently; None when not known."""
     pre = spec.get("pre_tokenizer") or {}
