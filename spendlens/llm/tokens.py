@@ -11,8 +11,8 @@ from itertools import islice
 
 import numpy as np
 
-# Words held by a worker, about 100 MB; when full, only the first ones stay: frequent words are seen early.
-MAX_CACHED_WORDS, KEPT_WORDS = 400_000, 200_000
+# Words held by a worker, about 200 MB; when full, only the first ones stay: frequent words are seen early.
+MAX_CACHED_WORDS, KEPT_WORDS = 700_000, 500_000
 # White space for str.split() and re, but symbols for the tokenizers.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 # Letters, then marks: every supported tokenizer encodes the two apart. No apostrophe, which may start a contraction.
