@@ -9,7 +9,7 @@
   narrows a value interval until few candidates remain, which are then ranked
   exactly. It replaces a global ``percentile`` aggregate, whose final merge
   would hold every distinct value in one task.
-* ``approx_quantiles`` and ``approx_distinct`` use Spark's mergeable sketches.
+* ``approx_quantiles`` uses Spark's mergeable sketches.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators.keys import join_on
@@ -65,11 +65,6 @@ def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities
     return agg.select(*by, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def approx_distinct(col: str, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ distinct count with relative standard deviation ``rsd``."""
-    return F.approx_count_distinct(col, rsd)
-
-
 def kth_smallest(df: DataFrame, value: str, k: DataFrame | int, by: Sequence[str] = (),
                  tiebreak: Sequence[str] = (), buckets: int = 4096, max_candidates: int = 50_000,
                  max_passes: int = 8) -> DataFrame:

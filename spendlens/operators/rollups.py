@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.calendar import month_start, week_start, weekday_monday0
@@ -252,16 +252,16 @@ def _cents(money: Column) -> Column:
 def gap_filled_daily_series(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Every calendar date from each key's first to last active date; missing days 0.
 
-    The per-key map of daily totals is bounded by the calendar span, not by
-    the number of transactions, so a hot account costs no more than a quiet one.
+    Each active date also yields the empty dates up to the next one, so the
+    work is linear in the dates of the result.
     """
     by = keys(by)
-    per_key = daily_totals(df, by).groupBy(*by).agg(
-        F.min("date").alias("__first"), F.max("date").alias("__last"),
-        F.map_from_entries(F.collect_list(F.struct("date", "daily_total"))).alias("__days"))
-    return (per_key.select(*by, "__days", F.explode(F.sequence("__first", "__last")).alias("date"))
-            .select(*by, "date", F.coalesce(F.element_at("__days", F.col("date")),
-                                            F.lit(0).cast("decimal(25,2)")).alias("amount")))
+    following = F.lead("date").over(Window.partitionBy(*by).orderBy("date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    return (daily_totals(df, by).withColumn("__last", last)
+            .select(*by, F.col("date").alias("__active"), "daily_total", F.explode(F.sequence("date", "__last")).alias("date"))
+            .select(*by, "date", F.when(F.col("date") == F.col("__active"), F.col("daily_total"))
+                    .otherwise(F.lit(0).cast("decimal(25,2)")).alias("amount")))
 
 
 def merchant_frequency(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:

@@ -10,9 +10,8 @@ Two bucketing schemes avoid that:
   many for a hot one). Each bucket is given copies of the n rows that
   precede it, found from the last n rows of every earlier bucket (at most n
   per bucket), so results equal an unbucketed window exactly.
-* ``count_within``: counts of same-key rows within +/- a time span run per
-  (key, span-wide bucket); each bucket also sees slim copies of its two
-  neighbouring buckets, which hold every row that can fall in range.
+* ``count_within``: counts of same-key rows within +/- a time span are
+  differences of running counts, kept per (key, day).
 
 Windows over per-day rows (rolling means, splits, look-back windows) are
 bounded by the calendar span of a key and use plain key-partitioned windows.
@@ -92,69 +91,33 @@ def with_trailing_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], n
     return both.where(~F.col(CARRY)).drop(CARRY, BUCKET)
 
 
-def count_within(df: DataFrame, by: Sequence[str], ts: str, days: int, out: str = "transaction_count",
-                 method: str = "buckets", id_col: str = "tx_id") -> DataFrame:
+def count_within(df: DataFrame, by: Sequence[str], ts: str, days: int, out: str = "transaction_count") -> DataFrame:
     """Add ``out``: rows with the same ``by`` values whose time is within +/- ``days`` x 24 hours
     (inclusive) of this row's, the row itself included.
 
-    ``method="buckets"`` (one shuffle) groups by key and ``days``-wide time
-    bucket; ``method="prefix"`` splits even a single huge key across tasks
-    (see ``count_within_prefix``) at the price of more shuffles.
+    The count up to time + span less the count before time - span. Rows are
+    first counted per key and time; each such point adds two queries at the
+    ends of its range. Running counts within a key's one-day slice, plus the
+    counts of its earlier slices, answer them in linear time.
     """
-    if method == "prefix":
-        return count_within_prefix(df, by, ts, days, out, id_col)
-    by = list(by)
-    span = days * MICROS_PER_DAY
-    t = epoch_micros(ts)
-    rows = df.withColumn("__t", t).withColumn(BUCKET, F.floor(F.col("__t") / F.lit(span)).cast("bigint"))
-    slim = rows.select(*by, "__t", BUCKET)
-    context = (slim.withColumn(BUCKET, F.col(BUCKET) + 1)
-               .unionByName(slim.withColumn(BUCKET, F.col(BUCKET) - 1))
-               .withColumn(CARRY, F.lit(True)))
-    both = rows.withColumn(CARRY, F.lit(False)).unionByName(context, allowMissingColumns=True)
-    spec = Window.partitionBy(*by, BUCKET).orderBy("__t").rangeBetween(-span, span)
-    return (both.withColumn(out, F.count(F.lit(1)).over(spec))
-            .where(~F.col(CARRY)).drop(CARRY, BUCKET, "__t"))
-
-
-def count_within_prefix(df: DataFrame, by: Sequence[str], ts: str, days: int, out: str = "transaction_count",
-                        id_col: str = "tx_id") -> DataFrame:
-    """``count_within`` as a difference of prefix counts, for keys too large for one task.
-
-    Each row contributes a data event at its time and two query events at
-    time - span (counting data strictly before) and time + span (counting
-    data up to and including). Events are range-partitioned on (key, time),
-    so Spark cuts a hot key into many contiguous slices; a running count
-    within each (key, slice) plus the counts of the key's earlier slices (a
-    small per-slice table) gives every query its prefix count, and a row's
-    answer is its upper minus its lower prefix. ``id_col`` must identify rows.
-    """
-    by = list(by)
-    span = days * MICROS_PER_DAY
-    t = epoch_micros(ts)
-    base = df.withColumn("__t", t)
-    events = (base.select(*by, F.col("__t").alias("__x"), F.lit(1).alias("__kind"),
-                          F.lit(None).cast("string").alias("__rid"))
-              .unionByName(base.select(*by, (F.col("__t") - span).alias("__x"), F.lit(0).alias("__kind"),
-                                       F.col(id_col).cast("string").alias("__rid")))
-              .unionByName(base.select(*by, (F.col("__t") + span).alias("__x"), F.lit(2).alias("__kind"),
-                                       F.col(id_col).cast("string").alias("__rid"))))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (events.repartitionByRange(n, *by, "__x", "__kind", "__rid")
-              .withColumn("__slice", F.spark_partition_id()))
-    is_data = F.when(F.col("__kind") == 1, 1).otherwise(0)
-    within = Window.partitionBy(*by, "__slice").orderBy("__x", "__kind", "__rid").rowsBetween(
-        Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("__run", F.sum(is_data).over(within))
-    slices = ranged.groupBy(*by, "__slice").agg(F.sum(is_data).alias("__cnt"))
-    before = Window.partitionBy(*by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("__off", F.coalesce(F.sum("__cnt").over(before), F.lit(0))).drop("__cnt")
-    prefix = join_on(ranged.where(F.col("__kind") != 1), offsets, [*by, "__slice"])
-    prefix = prefix.withColumn("__c", F.col("__off") + F.col("__run"))
-    counts = prefix.groupBy("__rid").agg(
-        (F.sum(F.when(F.col("__kind") == 2, F.col("__c"))) - F.sum(F.when(F.col("__kind") == 0, F.col("__c"))))
-        .cast("bigint").alias(out))
-    return df.join(counts, F.col(id_col).cast("string") == F.col("__rid")).drop("__rid")
+    by, span = list(by), days * MICROS_PER_DAY
+    rows = df.withColumn("__t", epoch_micros(ts))
+    points = rows.groupBy(*by, "__t").agg(F.count(F.lit(1)).alias("__n"))
+    # At equal times: lower ends, then rows, then upper ends.
+    event = F.explode(F.array(*[
+        F.struct((F.col("__t") + F.lit(shift)).alias("__x"), F.lit(turn).alias("__turn"), rows_here.alias("__rows"))
+        for turn, (shift, rows_here) in enumerate([(-span, F.lit(0).cast("bigint")), (0, F.col("__n")),
+                                                   (span, F.lit(0).cast("bigint"))])])).alias("__e")
+    events = (points.select(*by, "__t", event).select(*by, "__t", "__e.*")
+              .withColumn(BUCKET, F.floor(F.col("__x") / F.lit(MICROS_PER_DAY))))
+    within = Window.partitionBy(*by, BUCKET).orderBy("__x", "__turn").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (events.groupBy(*by, BUCKET).agg(F.sum("__rows").alias("__sum"))
+               .select(*by, BUCKET, F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__earlier")))
+    ends = join_on(events.withColumn("__run", F.sum("__rows").over(within)).where("__turn != 1"), earlier, [*by, BUCKET])
+    counts = ends.groupBy(*by, "__t").agg(
+        F.sum((F.col("__turn") - 1) * (F.col("__earlier") + F.col("__run"))).cast("bigint").alias(out))
+    return join_on(rows, counts, [*by, "__t"]).drop("__t")
 
 
 def rolling_daily_means(days: DataFrame, by: Sequence[str] | None, spans: Mapping[str, int],

@@ -8,6 +8,7 @@ recorded and the stages that depend on it are skipped.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,7 @@ def daily_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
             status[name] = "success"
             rows.append((name, "success", int(count), time.time() - start))
         except Exception:  # a failed stage is reported; dependants are skipped
+            logging.getLogger(__name__).exception("daily run: stage %s failed", name)
             status[name] = "failure"
             rows.append((name, "failure", None, time.time() - start))
     return spark.createDataFrame(rows, "stage string, status string, rows bigint, seconds double")

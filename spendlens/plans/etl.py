@@ -49,7 +49,8 @@ def to_raw_zone(landing: DataFrame, ingested_at: F.Column) -> DataFrame:
 def ingest_landing(landing: DataFrame, raw_zone: str) -> DataFrame:
     """Append landing rows to the raw zone, partitioned by year, month and day; returns this run's rows."""
     rows = to_raw_zone(landing, run_time())
-    rows.write.mode("append").partitionBy("year", "month", "day").parquet(raw_zone)
+    # One task, or a few for a heavy day, writes each date folder.
+    rows.hint("rebalance", *map(F.col, ("year", "month", "day"))).write.mode("append").partitionBy("year", "month", "day").parquet(raw_zone)
     return rows
 
 
@@ -60,18 +61,17 @@ def ingest_raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(raw_zone).select(*RAW_ZONE_COLUMNS)
 
 
-def curate(landing: DataFrame, recurring_days: int = 30, recurring_method: str = "prefix") -> DataFrame:
+def curate(landing: DataFrame, recurring_days: int = 30) -> DataFrame:
     """Clean, deduplicate, categorise (rules, then model relabel of Other) and flag recurring charges.
 
-    The recurring count here spans all accounts, so one popular subscription
-    price is a very large key; the prefix-count method splits it across tasks.
+    The recurring count spans all accounts, so one popular subscription price
+    is a very large key; its days are counted in separate tasks.
     """
     # Stored once: the classifier and the recurring count each read it several times.
     kept = with_normalized_merchant(clean_batch(landing)).drop("category").checkpoint()
     labelled = kept.withColumn("category", curated_category("mcc"))
     relabelled = relabel_other(labelled)
-    counted = count_within(relabelled, ["normalized_merchant", "amount"], "timestamp", recurring_days,
-                           method=recurring_method)
+    counted = count_within(relabelled, ["normalized_merchant", "amount"], "timestamp", recurring_days)
     return counted.select(*CURATED_COLUMNS[:-4], "transaction_count",
                           (F.col("transaction_count") >= 2).alias("is_recurring"),
                           F.year("timestamp").alias("year"), F.month("timestamp").alias("month"))

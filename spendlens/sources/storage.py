@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -75,6 +76,8 @@ def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), nu
         existing = [v for v in (_parse_version(n) for n in list_children(spark, root)) if v is not None]
         number = max(existing) + 1 if existing else 1
     target = f"{root}/v{number:06d}-{uuid.uuid4().hex[:12]}"
+    if partition_by:  # few files per folder, however many tasks hold rows for it
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import parse_event_time
 from spendlens.functions.rules import curated_category
 from spendlens.operators.clean import clean_batch
-from spendlens.operators.windows import count_within
 from spendlens.plans import etl
 from spendlens.sources.tables import LEDGER_COLUMNS, read_landing, read_ledger
 
@@ -31,8 +31,10 @@ def test_curated_rows_follow_the_rules(spark, sf0001):
     j = out.join(rule, "tx_id")
     assert j.where("rule != 'Other' AND category != rule").isEmpty()
     assert j.where("rule = 'Other' AND category NOT IN ('Other', 'Groceries', 'Dining', 'Transportation')").isEmpty()
-    brute = count_within(out.select("tx_id", "normalized_merchant", "amount", "timestamp"),
-                         ["normalized_merchant", "amount"], "timestamp", 30, "c", method="buckets")
+    seconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', timestamp)")
+    month = Window.partitionBy("normalized_merchant", "amount").orderBy(seconds).rangeBetween(
+        -30 * 86_400_000_000, 30 * 86_400_000_000)
+    brute = out.select("tx_id", F.count("*").over(month).alias("c"))
     assert out.join(brute, "tx_id").where("c != transaction_count OR is_recurring != (c >= 2)").isEmpty()
 
 

@@ -17,10 +17,9 @@ def one(df):
     return rows[0]
 
 
-@pytest.mark.parametrize("method", ["buckets", "prefix"])
-def test_recurring_window_is_thirty_days_inclusive(spark, method):
+def test_recurring_window_is_thirty_days_inclusive(spark):
     out = {r["tx_id"]: r["is_recurring"]
-           for r in features.recurring_charges(golden_ledger(spark), method=method).collect()}
+           for r in features.recurring_charges(golden_ledger(spark)).collect()}
     assert out["g1"] and out["g4"]
     assert not out["g6"]
 

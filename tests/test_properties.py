@@ -4,8 +4,10 @@ cleaning is idempotent; rollups add up to the total."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spendlens.functions.parsing import normalize_merchant
 from spendlens.operators import features, insights, rollups, series, topk
 from spendlens.operators.clean import conform
 from spendlens.sources.tables import read_landing, read_ledger
@@ -65,8 +67,12 @@ def test_rollups_add_up(spark, sf0001):
         assert df.agg(F.sum(col)).first()[0] == total
 
 
-def test_recurring_methods_agree(spark, sf0001):
+def test_recurring_counts_equal_a_sliding_window(spark, sf0001):
     ledger = read_ledger(spark, sf0001)
-    a = features.recurring_charges(ledger, method="buckets")
-    b = features.recurring_charges(ledger, method="prefix")
-    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    seconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', timestamp)")
+    month = Window.partitionBy("account_id", "normalized_merchant", "amount").orderBy(seconds).rangeBetween(
+        -30 * 86_400_000_000, 30 * 86_400_000_000)
+    rows = rollups.with_time_and_amount(ledger).withColumn("normalized_merchant", normalize_merchant("merchant"))
+    plain = rows.select("tx_id", F.count("*").over(month).alias("transaction_count"))
+    found = features.recurring_charges(ledger).select("tx_id", "transaction_count")
+    assert plain.exceptAll(found).isEmpty() and found.exceptAll(plain).isEmpty()

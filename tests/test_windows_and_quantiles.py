@@ -52,11 +52,15 @@ def test_trailing_rows_with_day_buckets(spark):
     assert got.keys() == want.keys() and all(np.isclose(got[k], v) for k, v in want.items())
 
 
-@pytest.mark.parametrize("method", ["buckets", "prefix"])
-def test_count_within_matches_brute_force(spark, method):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_count_within_matches_brute_force(spark, reuse):
+    # With a repeated row and keys spread over many days; results must not rest on reused exchanges.
     df = _rows(spark, 400)
+    df = df.union(df.limit(1))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     got = {r["tx_id"]: r["c"] for r in
-           count_within(df, ["account_id", "amount"], "timestamp", 30, "c", method=method).collect()}
+           count_within(df, ["account_id", "amount"], "timestamp", 30, "c").collect()}
+    spark.conf.unset("spark.sql.exchange.reuse")
     rows = df.collect()
     span = dt.timedelta(days=30)
     for r in rows:
