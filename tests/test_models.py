@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from spendlens.models import autoencoder as ae
@@ -55,6 +57,20 @@ def test_autoencoder_flags_planted_outliers(spark):
     assert model.history[-1] <= model.history[0]
 
 
+def test_states_averaged_in_groups_equal_the_mean_over_all():
+    rng = np.random.default_rng(1)
+    states = [(([rng.normal(size=(2, 3))], [rng.normal(size=3)], [rng.normal(size=3)], k), 10 * k + 1) for k in range(5)]
+    results = pd.DataFrame([{"place": 0, "state": pickle.dumps(s), "n": n, "val_sse": 1.0, "val_n": 2} for s, n in states]
+                           + [{"place": 0, "state": b"", "n": 0, "val_sse": 0.5, "val_n": 1}])
+    merged = pd.concat([ae.merge_results(results[:2]), ae.merge_results(results[2:])])
+    assert merged["n"].sum() == 105 and merged["val_sse"].sum() == 5.5 and merged["val_n"].sum() == 11
+    means = ae.averaged([(pickle.loads(s), n) for s, n in zip(merged["state"], merged["n"])])
+    weights = np.array([n for _, n in states]) / 105
+    for k in range(3):
+        assert np.allclose(means[k][0], sum(w * s[k][0] for (s, _), w in zip(states, weights)))
+    assert means[3] == 4
+
+
 def test_arima_follows_mean_daily_change():
     rng = np.random.default_rng(0)
     y = np.cumsum(2.0 + rng.normal(0, 1, 400))
