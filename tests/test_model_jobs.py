@@ -81,6 +81,7 @@ def test_forecast_accuracy_marks_one_best_model(spark, sf0001):
     per = out.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("is_best").cast("int")).alias("b"))
     assert per.where("n != 2 OR b > 1").isEmpty()
     assert out.where("mae < 0 OR rmse < mae - 1e-9").isEmpty()
+    assert [r["n_test"] for r in out.select("n_test").distinct().collect()] == [30]
 
 
 def test_ensemble_band_is_null_without_enough_history(spark, sf0001):
