@@ -1,7 +1,7 @@
 """Removal of long byte strings that occur more than once, by merging Burrows-Wheeler transforms.
 
-A passage is repeated if a string of ``LENGTH`` bytes starts at two places.
-Every such window is filed under the smallest hash of the ``ANCHOR``-byte
+A passage is repeated if a string of ``length`` bytes starts at two places.
+Every such window is filed under the smallest hash of the ``anchor``-byte
 strings inside it, so equal windows always meet under one anchor. Neighbouring
 windows with one anchor form a stretch of text; equal stretches are counted,
 and only different stretches under one anchor are compared.
@@ -9,7 +9,7 @@ and only different stretches under one anchor are compared.
 Those stretches are sorted together by refining the interleaving of their
 transforms: each round puts the suffixes that lie two bytes earlier in order by
 those two bytes, keeping the order found so far among equals. The borders between
-unequal neighbours are carried along, so after ``LENGTH`` bytes the runs
+unequal neighbours are carried along, so after ``length`` bytes the runs
 without a border are exactly the repeated windows, and no suffix is ever compared
 with another.
 """
@@ -32,41 +32,41 @@ CHUNK = 1 << 20  # window starts handled at once
 MERGED_BYTES = 1 << 20
 
 
-def stretches(data: bytes) -> list[np.ndarray]:
+def stretches(data: bytes, length: int = LENGTH, anchor: int = ANCHOR) -> list[np.ndarray]:
     """(start, windows, anchor hash, digest) of each maximal row of windows with one anchor."""
     parts = []
-    for at in range(0, len(data) - LENGTH + 1, CHUNK):
-        codes = np.frombuffer(data, np.uint8)[at:at + CHUNK + LENGTH - 1]
-        n, width = len(codes), LENGTH - ANCHOR + 1
+    for at in range(0, len(data) - length + 1, CHUNK):
+        codes = np.frombuffer(data, np.uint8)[at:at + CHUNK + length - 1]
+        n, width = len(codes), length - anchor + 1
         sums, down = np.zeros(n + 1, np.uint64), _power("down", pow(_BASE, -1, 1 << 64), n + 1)
         np.cumsum(_tables()[0][codes] * _power("up", _BASE, n), out=sums[1:])
-        hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[:n - ANCHOR + 1])
+        hashes = mix((sums[anchor:] - sums[:-anchor]) * down[:n - anchor + 1])
         # Hash above, place below: the leftmost of equal hashes wins, wherever the window lies.
         ranked = hashes >> np.uint64(21) << np.uint64(21) | np.arange(len(hashes), dtype=np.uint64)
         # Smallest value of each sliding range, from running minima of fixed blocks in both directions.
         blocks = np.concatenate([ranked, np.full(-len(ranked) % width, np.uint64(2**64 - 1))]).reshape(-1, width)
         ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         behind = np.minimum.accumulate(blocks, axis=1).ravel()
-        count = n - LENGTH + 1
+        count = n - length + 1
         place = (np.minimum(ahead[:count], behind[width - 1:width - 1 + count]) & np.uint64((1 << 21) - 1)).astype(np.int64)
         starts = np.flatnonzero(np.diff(place, prepend=-1))
         windows = np.diff(starts, append=count)
-        digest = mix((sums[starts + windows + LENGTH - 1] - sums[starts]) * down[starts] + windows.astype(np.uint64))
+        digest = mix((sums[starts + windows + length - 1] - sums[starts]) * down[starts] + windows.astype(np.uint64))
         parts.append([starts + at, windows, hashes[place[starts]].view(np.int64), digest.view(np.int64)])
     return [np.concatenate(x) for x in zip(*parts, strict=True)]
 
 
-def repeated_windows(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated_windows(texts: list[bytes], copies: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """(text number, window start) of all windows that occur twice or more over ``texts``, counting ``copies`` of each."""
     data = np.frombuffer(b"".join(texts) + b"\0", np.uint8)
     lengths = np.array([len(t) for t in texts])
     ends = np.cumsum(lengths)
     pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
     # Round 0: the ends of all windows, all alike.
-    order = np.concatenate([np.arange(e - n + LENGTH, e + 1) for e, n in zip(ends, lengths, strict=True)]).astype(np.int32)
+    order = np.concatenate([np.arange(e - n + length, e + 1) for e, n in zip(ends, lengths, strict=True)]).astype(np.int32)
     block = np.zeros(len(order), np.int32)
     border = np.zeros(len(order), bool)
-    for _ in range(LENGTH // 2):
+    for _ in range(length // 2):
         order -= 2
         symbols = pairs[order]
         moved = np.argsort(symbols, kind="stable")
@@ -78,10 +78,10 @@ def repeated_windows(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray
     return text[repeated], (order - (ends - lengths)[text])[repeated]
 
 
-def _compare(stretch_texts: DataFrame) -> DataFrame:
+def _compare(stretch_texts: DataFrame, length: int) -> DataFrame:
     """(anchor, digest, first, last): ranges of repeated windows in stretches that share an anchor."""
     def merge(rows: list[dict]) -> pa.RecordBatch:
-        text, start = repeated_windows([r["bytes"] for r in rows], np.array([r["copies"] for r in rows]))
+        text, start = repeated_windows([r["bytes"] for r in rows], np.array([r["copies"] for r in rows]), length)
         place = np.sort(text.astype(np.int64) << 32 | start)
         first = np.flatnonzero(np.diff(place, prepend=-2) != 1)
         last = np.append(first[1:], len(place)) - 1 if len(place) else first
@@ -110,7 +110,7 @@ def _content(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """(doc_key, spans): the maximal repeated byte ranges (start, end) of documents that have any."""
     def cut(batches):
         schema = pa.schema([("doc_key", pa.int64()), ("start", pa.int64()), ("windows", pa.int32()),
@@ -118,9 +118,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for key, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if len(data) >= LENGTH:
-                    start, windows, anchor, digest = stretches(data)
-                    found.append((np.full(len(start), key), start, windows.astype(np.int32), anchor, digest))
+                if len(data) >= length:
+                    start, windows, hashes, digest = stretches(data, length, anchor)
+                    found.append((np.full(len(start), key), start, windows.astype(np.int32), hashes, digest))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], schema=schema)
 
@@ -132,14 +132,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     mixed = store(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeat-anchors")
     wanted = kinds.join(mixed, "anchor").select("anchor", "digest", "copies", "at.*")
     texts = docs.join(wanted, "doc_key").select(
-        "anchor", "digest", "copies", F.substring("data", F.col("start").cast("int") + 1, F.col("windows") + (LENGTH - 1)).alias("bytes"))
-    ranges = _compare(texts)
+        "anchor", "digest", "copies", F.substring("data", F.col("start").cast("int") + 1, F.col("windows") + (length - 1)).alias("bytes"))
+    ranges = _compare(texts, length)
     # Stretches that occur twice are repeated as a whole; of the others, what the comparison found.
     whole = kinds.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("first"),
                                              (F.col("at.windows") - 1).cast("long").alias("last"))
     single = ranges.join(kinds.where("copies > 1"), ["anchor", "digest"], "left_anti")
     known = store(whole.union(single), "repeat-ranges")
-    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
+    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
     return cuts.join(known, ["anchor", "digest"]).groupBy("doc_key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
@@ -152,17 +152,20 @@ def whole_characters(data: Column) -> Column:
     return decode(data)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """``docs`` (doc_id, text, ...) with its text as bytes in ``kept`` less the repeated passages, and their ``spans``.
 
-    Each byte covered by a ``LENGTH``-byte string that also starts anywhere
+    Each byte covered by a ``length``-byte string that also starts anywhere
     else, in this or another document, is removed; ``spans`` (start, end) are
     the maximal removed ranges of the input. A NULL text is empty. Repeated
     rows repeat each other's text. Other columns are passed through.
+    ``length`` is even; ``anchor`` is shorter, about half of it or less.
     """
+    if length % 2 or not 0 < anchor < length:
+        raise ValueError("length must be even and anchor shorter than it")
     ship_package(docs.sparkSession)
     keyed = docs.withColumns({"doc_key": F.xxhash64("doc_id", "text"), "data": _content(F.col("text"))})
-    spans = store(repeated_spans(keyed.select("doc_key", "data")), "repeat-spans")
+    spans = store(repeated_spans(keyed.select("doc_key", "data"), length, anchor), "repeat-spans")
 
     @F.pandas_udf("kept binary, removed array<struct<start:long,end:long>>")
     def cut_out(data, found):
