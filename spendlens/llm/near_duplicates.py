@@ -6,9 +6,11 @@ collection, each value combining a few minhashes. ``m`` values a side give
 are compared on their full shingle sets.
 
 Exact copies of a shingle set are one class from the start. Inside a bucket,
-documents are compared with one chosen member, not with each other: first the
-member that shares most buckets, then others in random order, in those buckets
-only that still hold several components, until a round links nothing new.
+documents are compared with chosen members: first the one that shares most
+buckets, then several more in each round. Chosen members leave the bucket once
+they are compared with all members of other components. This ends when no
+bucket holds two components, so every pair that shares a bucket is linked,
+connected through others, or known to be unlike.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ HASHES_PER_VALUE = 4
 MISSED_AT_THRESHOLD = 0.001  # chance that a pair at the threshold shares no key
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>"
 TEXTS_AT_ONCE = 200
+CHOSEN_GROWTH = 8  # each round chooses so many times more members of a bucket
 
 
 def collection_size(threshold: float) -> int:
@@ -119,29 +122,36 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Components of the verified links inside the buckets, as (node, component); None without any link."""
     scores = buckets.groupBy("doc_id").agg(F.sum("n").alias("score"))
-    buckets = store(buckets.join(scores, "doc_id").select("key", "doc_id", "score"), "near-buckets")
-    links, placed, turn = None, None, 0
+    waiting = store(buckets.join(scores, "doc_id").select("key", "doc_id", "score"), "near-buckets")
+    links, placed, compared, turn = None, None, None, 0
     while True:
-        if placed is None:
-            members = buckets.withColumn("component", F.col("doc_id"))
-        else:
-            members = (buckets.join(placed, buckets.doc_id == placed.node, "left")
+        members = waiting.withColumn("component", F.col("doc_id"))
+        if placed is not None:
+            members = (waiting.join(placed, waiting.doc_id == placed.node, "left")
                        .select("key", "doc_id", "score", F.coalesce("component", "doc_id").alias("component")))
-        rank = F.col("score") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-        chosen = (members.groupBy("key")
-                  .agg(F.max(F.struct(rank, F.col("doc_id").alias("b"), F.col("component").alias("c"))).alias("top"),
-                       F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low != high").select("key", "top.b", "top.c"))
-        pairs = (members.join(store(chosen, "near-chosen"), "key").where("component != c")
-                 .select(F.col("doc_id").alias("a"), "b").distinct())
+        several = (members.groupBy("key")
+                   .agg(F.count("*").alias("n"), F.max(F.struct("score", "doc_id")).alias("top"),
+                        F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low != high").select("key", "n", F.col("top.doc_id").alias("top")))
+        # Later choices go by a hash of the id, so that a document is chosen in most of its buckets at once.
+        chance = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
+        chosen = (F.col("doc_id") == F.col("top")) | (F.lit(turn > 0) & (chance * F.col("n") < CHOSEN_GROWTH ** turn))
+        members = store(members.join(store(several, "near-several"), "key")
+                        .select("key", "doc_id", "score", "component", chosen.alias("chosen")), "near-members")
+        if members.isEmpty():
+            return placed
+        partners = members.where("chosen").select("key", F.col("doc_id").alias("other"), F.col("component").alias("c"))
+        pairs = (members.join(partners, "key").where("component != c")
+                 .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct())
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = store(pairs, "near-pairs")
+        compared = pairs if compared is None else compared.union(pairs)
         found = store(_verified(pairs, sets, percent), "near-links")
-        if found.isEmpty():
-            # The first choice may fail where a random one succeeds.
-            if turn > 0:
-                return placed
-        else:
+        if not found.isEmpty():
             links = found if links is None else links.union(found)
             placed = store(connected_components(links), "near-components")
+        waiting = members.where("not chosen").select("key", "doc_id", "score")
         turn += 1
 
 

@@ -86,6 +86,15 @@ def test_near_duplicates_equal_brute_force(docs, texts, width, percent):
     assert got[None].kept and got[None].component_id is None
 
 
+def test_every_pair_of_a_bucket_is_settled(spark):
+    # Made-up sets in one bucket: 30 pairs of copies that have nothing in common with each other.
+    made = [(2 * i + k, np.arange(10 * i, 10 * i + 10, dtype=np.uint64).tobytes()) for i in range(30) for k in (0, 1)]
+    sets = spark.createDataFrame(made, "doc_id long, hashes binary")
+    buckets = sets.selectExpr("7L as key", "doc_id", "60L as n")
+    placed = near_duplicates._links(buckets, sets, 80)
+    assert {r.node: r.component for r in placed.collect()} == {i: i // 2 * 2 for i in range(60)}
+
+
 def test_repeats_equal_brute_force(docs, texts):
     data = [(i, (t or "").encode()) for i, t in texts]
     starts: dict[bytes, int] = {}
