@@ -12,6 +12,10 @@ those two bytes, keeping the order found so far among equals. The borders betwee
 unequal neighbours are carried along, so after ``length`` bytes the runs
 without a border are exactly the repeated windows, and no suffix is ever compared
 with another.
+
+An anchor whose different stretches are too many for one task, such as a passage
+that many documents share in different surroundings, is split: its windows are
+counted by two independent hashes of their content.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.shingles import _BASE, _power, _tables, mix
@@ -29,7 +33,9 @@ from spendlens.session import ship_package
 LENGTH, ANCHOR = 400, 200
 STRETCH_SCHEMA = "doc_key long, start long, windows int, anchor long, digest long"
 CHUNK = 1 << 20  # window starts handled at once
-MERGED_BYTES = 1 << 20
+MERGED_BYTES = 1 << 20  # an anchor with more bytes of different stretches is split
+STRETCHES_AT_ONCE = 1000
+_SECOND_BASE = 0xD1342543DE82EF95
 
 
 def stretches(data: bytes, length: int = LENGTH, anchor: int = ANCHOR) -> list[np.ndarray]:
@@ -106,6 +112,46 @@ def _compare(stretch_texts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(compare, "anchor long, digest long, first long, last long"))
 
 
+def window_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, window start, hash, second hash) of every window of ``texts``, none of which is shorter."""
+    codes = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    counts = sizes - length + 1
+    text = np.repeat(np.arange(len(texts)), counts)
+    start = np.arange(len(text)) - (np.cumsum(counts) - counts)[text]
+    at = start + (np.cumsum(sizes) - sizes)[text]
+    hashes = []
+    for name, base, values in (("", _BASE, _tables()[0]), ("second ", _SECOND_BASE, mix(_tables()[0]))):
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(values[codes] * _power(name + "up", base, len(codes)), out=sums[1:])
+        down = _power(name + "down", pow(base, -1, 1 << 64), len(codes) + 1)
+        hashes.append(mix((sums[at + length] - sums[at]) * down[at]).view(np.int64))
+    return text, start, *hashes
+
+
+def _count_windows(stretch_texts: DataFrame, length: int) -> DataFrame:
+    """The ranges of ``_compare``, from counts of window hashes instead of one task an anchor."""
+    def cut(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, STRETCHES_AT_ONCE):
+                part = batch.slice(at, STRETCHES_AT_ONCE)
+                text, start, one, two = window_hashes(part.column("bytes").to_pylist(), length)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(pa.array(text)) for c in ("anchor", "digest", "copies")),
+                     pa.array(start, pa.int64()), pa.array(one), pa.array(two)],
+                    names=["anchor", "digest", "copies", "at", "one", "two"])
+
+    windows = store(stretch_texts.select("anchor", "digest", "copies", "bytes").mapInArrow(
+        cut, "anchor long, digest long, copies long, at long, one long, two long"), "repeat-windows")
+    repeated = store(windows.groupBy("one", "two").agg(F.sum("copies").alias("n")).where("n > 1").select("one", "two"),
+                     "repeat-hashes")
+    # Stretches that occur twice are repeated as a whole and need no ranges. Neighbours share one difference.
+    place = F.row_number().over(Window.partitionBy("anchor", "digest").orderBy("at"))
+    return (windows.where("copies = 1").join(repeated, ["one", "two"]).withColumn("run", F.col("at") - place)
+            .groupBy("anchor", "digest", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+            .select("anchor", "digest", "first", "last"))
+
+
 def _content(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
@@ -129,11 +175,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     cuts = store(cuts.join(anchors, "anchor"), "repeat-stretches")
     kinds = store(cuts.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_key", "start", "windows")).alias("at")), "repeat-kinds")
-    mixed = store(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeat-anchors")
-    wanted = kinds.join(mixed, "anchor").select("anchor", "digest", "copies", "at.*")
-    texts = docs.join(wanted, "doc_key").select(
-        "anchor", "digest", "copies", F.substring("data", F.col("start").cast("int") + 1, F.col("windows") + (length - 1)).alias("bytes"))
-    ranges = _compare(texts, length)
+    size = F.sum(F.col("at.windows") + F.lit(length - 1).cast("long"))
+    mixed = store(kinds.groupBy("anchor").agg(F.count("*").alias("n"), size.alias("size")).where("n > 1")
+                  .select("anchor", (F.col("size") > MERGED_BYTES).alias("split")), "repeat-anchors")
+    wanted = kinds.join(mixed, "anchor").select("anchor", "split", "digest", "copies", "at.*")
+    texts = store(docs.join(wanted, "doc_key").select(
+        "anchor", "split", "digest", "copies",
+        F.substring("data", F.col("start").cast("int") + 1, F.col("windows") + (length - 1)).alias("bytes")), "repeat-texts")
+    ranges = _compare(texts.where("not split"), length)
+    if not mixed.where("split").isEmpty():
+        ranges = ranges.union(_count_windows(texts.where("split"), length))
     # Stretches that occur twice are repeated as a whole; of the others, what the comparison found.
     whole = kinds.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("first"),
                                              (F.col("at.windows") - 1).cast("long").alias("last"))

@@ -112,6 +112,25 @@ def test_repeats_equal_brute_force(docs, texts):
         assert sum(s.end - s.start for s in got[i].spans) == gone.sum()
 
 
+def test_passage_in_many_surroundings_is_not_compared_in_one_task(spark, monkeypatch):
+    passage = prose(150)
+    # A letter of its own on both sides ends the passage exactly in every document.
+    texts = [f"{prose(100)} {chr(48 + i)}{passage}{chr(48 + i)} {prose(100)}" for i in range(40)]
+    compared, compare_stretches = [], repeats._compare
+
+    def noted(stretch_texts, *args):
+        compared.extend(r.n for r in stretch_texts.groupBy("anchor").agg({"bytes": "count"}).toDF("anchor", "n").collect())
+        return compare_stretches(stretch_texts, *args)
+
+    monkeypatch.setattr(repeats, "_compare", noted)
+    monkeypatch.setattr(repeats, "MERGED_BYTES", 5000)
+    got = by_id(repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert max(compared, default=0) < 20
+    for i, text in enumerate(texts):
+        at = text.encode().index(passage.encode())
+        assert [(s.start, s.end) for s in got[i].spans] == [(at, at + len(passage.encode()))]
+
+
 def test_contamination_equals_brute_force(spark, docs, texts):
     long_text = next(t for i, t in texts if i == 406).split()
     items = [(1, " ".join(long_text[50:75]).upper()), (2, "one"), (3, " ".join(long_text[60:69])), (4, None), (5, "..."),
