@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.session import ship_package
@@ -166,6 +167,15 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
                         .mapInArrow(learn, "model binary").first().model)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter, and so a language, known or not."""
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: any(map(str.isalpha, t or "")))
+
+    return search(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` from its ``text``; both replace columns of that name."""
     ship_package(docs.sparkSession)
@@ -173,8 +183,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts):
-        import pandas as pd
-
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     return (docs.withColumn("_language", predict("text"))
