@@ -1,4 +1,4 @@
-"""Removal of long byte strings that occur more than once, by merging Burrows-Wheeler transforms.
+"""Removal of long byte strings that occur more than once, by hashed stretches and a joint sort of the rest.
 
 A passage is repeated if a string of ``length`` bytes starts at two places.
 Every such window is filed under the smallest hash of the ``anchor``-byte
@@ -6,8 +6,7 @@ strings inside it, so equal windows always meet under one anchor. Neighbouring
 windows with one anchor form a stretch of text; equal stretches are counted,
 and only different stretches under one anchor are compared.
 
-Those stretches are sorted together by refining the interleaving of their
-transforms: each round puts the suffixes that lie two bytes earlier in order by
+Those stretches are sorted together in rounds: each round puts the suffixes that lie two bytes earlier in order by
 those two bytes, keeping the order found so far among equals. The borders between
 unequal neighbours are carried along, so after ``length`` bytes the runs
 without a border are exactly the repeated windows, and no suffix is ever compared
