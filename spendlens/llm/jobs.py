@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import contamination, language, near_duplicates, packing, repeats, sharding, token_files, tokens, warc
+from spendlens.llm import (
+    contamination,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    phrases,
+    repeats,
+    resampling,
+    sharding,
+    token_files,
+    tokens,
+    warc,
+)
 from spendlens.session import new_workspace
 from spendlens.sources.tables import read_table
 
@@ -78,3 +91,20 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def named_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the licences that every document names, by phrases and by whole notices."""
+    found = licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by how much their words resemble the benchmark's and draw a tenth of them."""
+    drawn = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
