@@ -31,9 +31,9 @@ SIDE = 1024  # words along the side of a tile
 CORNER = 8  # tiles along each side of the part of the table where tiles may be crowded
 CROWDED = SIDE * SIDE // 16  # pairs from which a tile is counted by direct address
 NUMBERED = 1 << 18  # numbered words or phrases that a task holds per length, some 30 MB
-BYTES_AT_ONCE, PAIRS_AT_ONCE, TEXTS_AT_ONCE = 1 << 20, 1 << 22, 1 << 18
+BYTES_AT_ONCE, PAIRS_AT_ONCE, TEXTS_AT_ONCE = 1 << 20, 1 << 22, 1 << 19
 UNKNOWN, BREAK = -1, -2
-COUNT_SCHEMA = "left long, right long, lang string, phrase string, f long"
+COUNT_SCHEMA = "pair long, lang string, phrase string, f long"
 
 # A-Z become a-z, tabs spaces and all marks that end a piece one mark.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 10)
@@ -59,16 +59,20 @@ def _split(texts: list[bytes]) -> list[bytes]:
     return b"\n".join([*texts, b""]).translate(_FOLD).replace(b".", b" . ").split(b" ")
 
 
-def _text_rows(counts: Counter) -> pa.RecordBatch:
-    langs, phrases = zip(*counts, strict=True) if counts else ((), ())
-    none = pa.nulls(len(counts), pa.int64())
-    return pa.RecordBatch.from_arrays(
-        [none, none, pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())],
-        names=["left", "right", "lang", "phrase", "f"])
+def _rows(pairs: pa.Array, lang: str | None, phrases: pa.Array, counts) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pairs, pa.repeat(pa.scalar(lang, pa.string()), len(pairs)), phrases, pa.array(counts, pa.int64())],
+                                      names=["pair", "lang", "phrase", "f"])
 
 
-def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(left, right, count) of each distinct pair of numbers."""
+def _text_rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    """One row per language and text; empties ``counts``."""
+    while counts:
+        lang, found = counts.popitem()
+        yield _rows(pa.nulls(len(found), pa.int64()), lang, pa.array(found, pa.binary()).cast(pa.string()), found.values())
+
+
+def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of numbers, as ``left << 32 | right``, and its count."""
     keys, counts, sparse = [], [], np.ones(len(left), bool)
     tile = np.where((left < SIDE * CORNER) & (right < SIDE * CORNER), left // SIDE * CORNER + right // SIDE, CORNER * CORNER)
     for t in np.flatnonzero(np.bincount(tile, minlength=CORNER * CORNER + 1)[:-1] >= CROWDED):
@@ -79,15 +83,12 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         counts.append(cells[at])
         sparse &= ~inside
     rest, n = np.unique(left[sparse] << 32 | right[sparse], return_counts=True)
-    keys, counts = np.concatenate([*keys, rest]), np.concatenate([*counts, n])
-    return keys >> 32, keys & 0xFFFFFFFF, counts
+    return np.concatenate([*keys, rest]), np.concatenate([*counts, n])
 
 
-def _pair_rows(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    left, right, n = count_pairs(*map(np.concatenate, zip(*pairs, strict=True)))
-    none = pa.nulls(len(n), pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), none, none, pa.array(n)],
-                                      names=["left", "right", "lang", "phrase", "f"])
+def _pair_rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    pairs, counts = count_pairs(*map(np.concatenate, zip(*parts, strict=True)))
+    return _rows(pa.array(pairs), None, pa.nulls(len(pairs), pa.string()), counts)
 
 
 @dataclass
@@ -111,20 +112,19 @@ class Numbers:
 def count_words(texts: DataFrame) -> DataFrame:
     """(lang, phrase, f): occurrences of every word."""
     def count(batches):
-        counts = Counter()
+        counts = defaultdict(Counter)
         for lang, words in _words(batches):
-            counts.update(zip(repeat(lang), words))
-            if len(counts) > TEXTS_AT_ONCE:
-                yield _text_rows(counts)
-                counts = Counter()
-        yield _text_rows(counts)
+            counts[lang].update(words)
+            if sum(map(len, counts.values())) > TEXTS_AT_ONCE:
+                yield from _text_rows(counts)
+        yield from _text_rows(counts)
 
     return (texts.mapInArrow(count, COUNT_SCHEMA).where("phrase not in ('', '.')")
             .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
 
 
 def count_longer(texts: DataFrame, numbers: Numbers, length: int, whole: bool) -> DataFrame:
-    """Occurrences of phrases of ``length`` words: by (left, right), the numbers of their parts, or by (lang, phrase).
+    """Occurrences of phrases of ``length`` words: by ``pair``, the numbers of their parts, or by (lang, phrase).
 
     ``whole`` says that every frequent part has a number; phrases without
     numbers are then rare and left out.
@@ -132,7 +132,7 @@ def count_longer(texts: DataFrame, numbers: Numbers, length: int, whole: bool) -
     shared = texts.sparkSession.sparkContext.broadcast(numbers)
 
     def count(batches):
-        held, size, unnumbered = [], 0, Counter()
+        held, size, unnumbered = [], 0, defaultdict(Counter)
         for lang, words in _words(batches):
             words = [w for w in words if w]
             ids = shared.value.of(lang, words)
@@ -146,15 +146,18 @@ def count_longer(texts: DataFrame, numbers: Numbers, length: int, whole: bool) -
             if not whole:
                 ends = np.concatenate([[0], np.cumsum([w == b"." for w in words])])
                 unbroken = ends[length:] == ends[:-length]
-                unnumbered.update((lang, b" ".join(words[i:i + length])) for i in np.flatnonzero(~both[:len(unbroken)] & unbroken))
-                if len(unnumbered) > TEXTS_AT_ONCE:
-                    yield _text_rows(unnumbered)
-                    unnumbered = Counter()
+                unnumbered[lang].update(b" ".join(words[i:i + length]) for i in np.flatnonzero(~both[:len(unbroken)] & unbroken))
+                if sum(map(len, unnumbered.values())) > TEXTS_AT_ONCE:
+                    yield from _text_rows(unnumbered)
         if held:
             yield _pair_rows(held)
-        yield _text_rows(unnumbered)
+        yield from _text_rows(unnumbered)
 
-    return texts.mapInArrow(count, COUNT_SCHEMA).groupBy("left", "right", "lang", "phrase").agg(F.sum("f").alias("f"))
+    counted = texts.mapInArrow(count, COUNT_SCHEMA)
+    if whole:  # grouping by one number is far cheaper
+        return (counted.groupBy("pair").agg(F.sum("f").alias("f"))
+                .select("pair", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("phrase"), "f"))
+    return counted.groupBy("pair", "lang", "phrase").agg(F.sum("f").alias("f"))
 
 
 def _numbered(frequent: DataFrame) -> DataFrame:
@@ -171,8 +174,8 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int, longest: in
             for row in first.select("lang", "phrase", "id").toLocalIterator():
                 numbers.words[row.lang][row.phrase.encode()] = row.id
         else:
-            rows = first.where("left is not null").select((F.shiftleft("left", 32).bitwiseOR(F.col("right"))).alias("key"), "id").toArrow()
-            keys, ids = (rows.column(c).to_numpy().astype(np.int64) for c in ("key", "id"))
+            rows = first.where("pair is not null").select("pair", "id").toArrow()
+            keys, ids = (rows.column(c).to_numpy().astype(np.int64) for c in ("pair", "id"))
             order = np.argsort(keys)
             numbers.pairs.append((keys[order], ids[order]))
         held = sum(map(len, numbers.words.values())) if length == 2 else len(numbers.pairs[-1][0])
@@ -181,9 +184,10 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int, longest: in
         # The text of a numbered phrase: that of its left part and the last word of its right part.
         left = known.select(F.col("id").alias("left"), F.col("lang").alias("of"), F.col("phrase").alias("begin"))
         right = known.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("end"))
-        known = _numbered(found.join(left, "left", "left").join(right, "right", "left").select(
+        parts = found.withColumns({"left": F.shiftright("pair", 32), "right": F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))})
+        known = _numbered(parts.join(left, "left", "left").join(right, "right", "left").select(
             F.coalesce("lang", "of").alias("lang"), F.coalesce("phrase", F.concat_ws(" ", "begin", "end")).alias("phrase"),
-            "f", "left", "right"))
+            "f", "pair"))
         levels.append(known.withColumn("length", F.lit(length)))
     return store(reduce(DataFrame.union, (level.select("lang", "phrase", "length", "f") for level in levels)), "phrases")
 

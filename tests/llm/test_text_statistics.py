@@ -139,8 +139,9 @@ def test_phrases_equal_brute_force_at_any_bound(docs, bound):
 def test_crowded_and_sparse_tiles_count_alike():
     draw = np.random.default_rng(3)
     left, right = (np.concatenate([draw.integers(0, 900, 90_000), draw.integers(0, 200_000, 5_000)]) for _ in "ab")
-    got = phrases.count_pairs(left, right)
-    assert {(a, b): n for a, b, n in zip(*map(np.ndarray.tolist, got), strict=True)} == Counter(zip(left.tolist(), right.tolist(), strict=True))
+    pairs, counts = phrases.count_pairs(left, right)
+    got = dict(zip(zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True), counts.tolist(), strict=True))
+    assert len(got) == len(pairs) and got == Counter(zip(left.tolist(), right.tolist(), strict=True))
 
 
 def test_numbers_are_consecutive_with_ties(spark):
