@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.parsing import parse_amount, parse_event_time
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -64,6 +66,20 @@ def validate(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     return per_rule.unionByName(suite)
 
 
+def landing_reasons() -> Column:
+    """Why a landing row, all text, breaks the transaction rules: names of the broken ones, in this order."""
+    amount = parse_amount("amount")
+    broken = {
+        "missing_tx_id": F.col("tx_id").isNull(),
+        "bad_timestamp": parse_event_time("timestamp").isNull(),
+        "bad_amount": amount.isNull(),
+        "amount_range": ~amount.between(-1_000_000, 1_000_000),
+        "unknown_currency": ~F.col("currency").isin("USD", "EUR", "GBP"),
+        "bad_mcc": ~F.col("mcc").rlike(r"\A[0-9]{4}\z"),
+    }
+    return F.array_compact(F.array(*[F.when(is_broken, F.lit(name)) for name, is_broken in broken.items()]))
+
+
 # Warehouse column length limits, in characters.
 LENGTH_LIMITS = {"tx_id": 50, "currency": 3, "merchant": 255, "mcc": 4, "account_id": 50, "city": 100,
                  "state": 2, "channel": 20, "category": 50, "subcategory": 50}
