@@ -47,13 +47,17 @@ def account_features(df: DataFrame, by: Sequence[str] | None = None) -> DataFram
              .withColumn("day", F.unix_date("date")))
     order = Window.partitionBy(*by).orderBy("day")
 
-    def before(n: int):
-        return order.rangeBetween(-n, -1)
+    # Every date has a row, so what n days held is the running total less the one n rows earlier.
+    earlier = order.rangeBetween(Window.unboundedPreceding, -1)
+    summed = every.select("*", F.coalesce(F.sum("spend").over(earlier), F.lit(0)).alias("spent"),
+                          F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("counted"))
 
-    spends = [F.coalesce(F.sum("spend").over(before(n)), F.lit(0)).cast("decimal(25,2)").alias(f"spend_{n}d") for n in (7, 30, 90)]
-    return every.select(
-        *by, "date", *spends, F.coalesce(F.sum("n").over(before(30)), F.lit(0)).cast("bigint").alias("tx_count_30d"),
+    def within(total: str, n: int):
+        return F.col(total) - F.coalesce(F.lag(total, n).over(order), F.lit(0))
+
+    return summed.select(
+        *by, "date", *[within("spent", n).cast("decimal(25,2)").alias(f"spend_{n}d") for n in (7, 30, 90)],
+        within("counted", 30).cast("bigint").alias("tx_count_30d"),
         F.coalesce(F.sum("turn").over(order.rangeBetween(Window.unboundedPreceding, 0)), F.lit(0)).cast("bigint").alias("merchants_30d"),
-        F.max("largest").over(before(90)).alias("max_amount_90d"),
-        F.date_diff("date", F.max("active").over(order.rangeBetween(Window.unboundedPreceding, -1))).alias("days_since_last"),
-        "listed").where("listed").drop("listed")
+        F.max("largest").over(order.rangeBetween(-90, -1)).alias("max_amount_90d"),
+        F.date_diff("date", F.max("active").over(earlier)).alias("days_since_last"), "listed").where("listed").drop("listed")

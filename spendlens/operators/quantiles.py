@@ -1,9 +1,8 @@
 """Exact and approximate order statistics that never gather a whole group in one task.
 
 * ``exact_median`` counts rows per distinct value first (partial aggregation
-  collapses repeats on the map side), then walks cumulative counts over the
-  distinct values of each key. Memory per key is bounded by its distinct
-  amounts, not by its rows.
+  collapses repeats on the map side), then per value range, and ranks only
+  the distinct values of the range that holds the median.
 * ``kth_smallest`` finds the k-th smallest value per group by repeated
   histogram refinement: each pass is one small aggregate over the data and
   narrows a value interval until few candidates remain, which are then ranked
@@ -23,6 +22,9 @@ from pyspark.sql import functions as F
 from spendlens.operators.keys import join_on
 
 
+RANGES_PER_DOUBLING = 64
+
+
 def exact_median(df: DataFrame, by: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Per key, the exact median of ``value`` (mean of the two middle values for an even count) as a double.
 
@@ -41,15 +43,23 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str, out: str = "media
         mid = (Decimal(repr(lo)) + Decimal(repr(hi))) / 2
         return spark.createDataFrame([(float(mid),)], f"{out} double")
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n"))
-    order = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    cum = (counts.withColumn("__cum", F.sum("__n").over(order))
-           .withColumn("__total", F.sum("__n").over(whole)))
+    # Ranges of values about one percent wide, in the order of the values: some thousands per key at most.
+    magnitude = F.floor(F.log2(1 + F.abs(F.col(value).cast("double"))) * RANGES_PER_DOUBLING)
+    counts = counts.withColumn("__range", F.when(F.col(value) < 0, -magnitude).otherwise(magnitude))
+    order = Window.partitionBy(*by).orderBy("__range")
+    ranges = (counts.groupBy(*by, "__range").agg(F.sum("__n").alias("__in"))
+              .withColumn("__cum", F.sum("__in").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("__total", F.sum("__in").over(Window.partitionBy(*by))))
     lo_rank = F.floor((F.col("__total") + 1) / 2)
     hi_rank = F.floor(F.col("__total") / 2) + 1
-    return (cum.groupBy(*by)
-            .agg(F.min(F.when(F.col("__cum") >= lo_rank, F.col(value))).alias("__lo"),
-                 F.min(F.when(F.col("__cum") >= hi_rank, F.col(value))).alias("__hi"))
+    # Only the one or two ranges that hold the middle ranks are ranked value by value.
+    middle = (ranges.where((F.col("__cum") >= lo_rank) & (F.col("__cum") - F.col("__in") < hi_rank))
+              .select(*by, "__range", (F.col("__cum") - F.col("__in")).alias("__before"), "__total"))
+    inside = Window.partitionBy(*by, "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = join_on(counts, middle, [*by, "__range"]).withColumn("__at", F.col("__before") + F.sum("__n").over(inside))
+    return (ranked.groupBy(*by)
+            .agg(F.min(F.when(F.col("__at") >= lo_rank, F.col(value))).alias("__lo"),
+                 F.min(F.when(F.col("__at") >= hi_rank, F.col(value))).alias("__hi"))
             .select(*by, ((F.col("__lo") + F.col("__hi")) / 2).cast("double").alias(out)))
 
 

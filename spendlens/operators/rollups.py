@@ -293,7 +293,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     j = join_on(rows, bounds, by)
     span = F.col("__hi") - F.col("__lo")
     idx = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("__v") - F.col("__lo")) / span * bins).cast("int"), F.lit(bins - 1)))
+        F.least(F.floor(bins * (F.col("__v") - F.col("__lo")) / span).cast("int"), F.lit(bins - 1)))
     counts = j.groupBy(*by, "__lo", "__hi", idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     per_key = counts.groupBy(*by, "__lo", "__hi").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("cells"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -14,18 +16,18 @@ from pyspark.sql import functions as F
 from spendlens.functions.rules import coarse_category
 from spendlens.models import autoencoder as ae
 from spendlens.models import forecasters as fc
-from spendlens.models.runs import (REGISTRY_SCHEMA, RUNS_SCHEMA, append_run_frame, append_runs, compare_models,
-                                   remove_old_runs, latest_versions, promote_best_models, run_row)
+from spendlens.models.runs import (REGISTRY_SCHEMA, RUNS_SCHEMA, append_run_frame, append_runs, best_settings, compare_models,
+                                   latest_versions, next_versions, promote_best_models, remove_old_runs, run_row)
 from spendlens.models.text_classifier import fit_and_predict, stratified_split
 from spendlens.operators.features import zscore_anomalies
 from spendlens.operators.insights import category_growth, risk_score, seasonality
 from spendlens.operators.keys import join_on
 from spendlens.operators.quantiles import percentile_linear
-from spendlens.operators.rollups import gap_filled_daily_series, with_time_and_amount
+from spendlens.operators.rollups import gap_filled_daily_series, histogram, with_time_and_amount
 from spendlens.plans.anomaly import expanded_anomaly_features, forest_scores
 from spendlens.plans.forecast import arima_frame, seasonal_trend_frame
 from spendlens.session import new_workspace, ship_package, spread_for_python
-from spendlens.sources.storage import path_exists, write_version
+from spendlens.sources.storage import path_exists, read_latest, write_version
 from spendlens.sources.tables import read_ledger, read_table
 
 ACCOUNT = ["account_id"]
@@ -48,6 +50,18 @@ def autoencoder_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("tx_id", "reconstruction_error", "is_anomaly")
 
 
+def anomaly_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How both detectors' scores are distributed: over all rows, and apart for normal and flagged ones."""
+    ledger = read_ledger(spark, tables_dir)
+    parts = []
+    for detector, score, (scored, _) in (("isolation_forest", "anomaly_score", forest_scores(ledger)),
+                                         ("autoencoder", "reconstruction_error", autoencoder_frame(ledger))):
+        kinds = scored.withColumn("population", F.when(F.col("is_anomaly"), "anomaly").otherwise("normal"))
+        both = histogram(scored, score, 50).withColumn("population", F.lit("all")).unionByName(histogram(kinds, score, 30, ["population"]))
+        parts.append(both.select(F.lit(detector).alias("detector"), "population", "bin", "bin_start", "bin_end", "count"))
+    return parts[0].union(parts[1])
+
+
 # ---------------------------------------------------------------- splits and text model
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,46 +89,52 @@ def text_category_model(spark: SparkSession, tables_dir: str, runs_root: str | N
 
 # ---------------------------------------------------------------- experiments
 
+MEAN_METRIC = {"isolation_forest": "mean_anomaly_score", "autoencoder": "mean_reconstruction_error"}
+
+
+def _run_setting(algorithm: str, params: dict, measure: Callable[[], tuple[int, int, float]], **place) -> tuple[tuple, tuple]:
+    """(result, run record) of one setting, named by its first parameter; a failure is recorded, not raised.
+
+    ``measure`` returns the anomalies found, all rows and the mean score.
+    """
+    name, value = next(iter(params.items()))
+    try:
+        found, rows, mean = measure()
+        metrics = {"anomalies_detected": found, "anomaly_rate": found / rows, MEAN_METRIC[algorithm]: mean}
+    except Exception:
+        metrics = None
+    status = "failed" if metrics is None else "finished"
+    return ((algorithm, f"{name}={value}", status, *(metrics.values() if metrics else (None, None, None))),
+            run_row("anomaly_detection", algorithm, params, metrics, status.upper(), **place))
+
+
 def anomaly_experiments(spark: SparkSession, tables_dir: str, runs_root: str | None = None,
                         contaminations=(0.05, 0.1, 0.15, 0.2), encoding_dims=(8, 16, 32),
                         epochs: int = 50) -> DataFrame:
     """Forest at four contaminations (scored once) and the autoencoder at three encoding sizes."""
     ledger = read_ledger(spark, tables_dir)
     sweep = new_workspace(spark, "sweep").rsplit("-", 1)[-1]
-    rows, runs = [], []
-    try:
-        scored, _ = forest_scores(ledger, 0.1)
-        scored = scored.drop("is_anomaly").checkpoint()
-        n = scored.count()
-        mean_score = scored.agg(F.avg("anomaly_score")).first()[0]
-        for pos, c in enumerate(contaminations):
-            thr = percentile_linear(scored, "anomaly_score", 1.0 - c)
-            k = scored.where(F.col("anomaly_score") >= thr).count()
-            rows.append(("isolation_forest", f"contamination={c}", "finished", k, k / n, mean_score))
-            runs.append(run_row("anomaly_detection", "isolation_forest", {"contamination": c, "n_estimators": 100},
-                                {"anomalies_detected": k, "anomaly_rate": k / n, "mean_anomaly_score": mean_score},
-                                sweep_id=sweep, grid_position=pos))
-    except Exception:  # a failed setting is recorded, not raised
-        for pos, c in enumerate(contaminations):
-            rows.append(("isolation_forest", f"contamination={c}", "failed", None, None, None))
-            runs.append(run_row("anomaly_detection", "isolation_forest", {"contamination": c}, None, "FAILED",
-                                sweep_id=sweep, grid_position=pos))
-    for pos, dim in enumerate(encoding_dims, start=len(contaminations)):
-        try:
-            scored, _ = autoencoder_frame(ledger, dim, epochs)
-            agg = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_anomaly").alias("k"),
-                             F.avg("reconstruction_error").alias("m")).first()
-            rows.append(("autoencoder", f"encoding_dim={dim}", "finished", agg["k"], agg["k"] / agg["n"], agg["m"]))
-            runs.append(run_row("anomaly_detection", "autoencoder", {"encoding_dim": dim, "epochs": epochs},
-                                {"anomalies_detected": agg["k"], "anomaly_rate": agg["k"] / agg["n"],
-                                 "mean_reconstruction_error": agg["m"]}, sweep_id=sweep, grid_position=pos))
-        except Exception:  # a failed setting is recorded, not raised
-            rows.append(("autoencoder", f"encoding_dim={dim}", "failed", None, None, None))
-            runs.append(run_row("anomaly_detection", "autoencoder", {"encoding_dim": dim}, None, "FAILED",
-                                sweep_id=sweep, grid_position=pos))
-    append_runs(spark, runs_root or new_workspace(spark, "runs"), runs)
-    return spark.createDataFrame(rows, "algorithm string, setting string, status string, anomalies_detected bigint, "
-                                       "anomaly_rate double, mean_score double")
+
+    @cache
+    def forest() -> tuple[DataFrame, int, float]:
+        scored = forest_scores(ledger, 0.1)[0].drop("is_anomaly").checkpoint()
+        return scored, *scored.agg(F.count(F.lit(1)), F.avg("anomaly_score")).first()
+
+    def forest_at(contamination: float) -> tuple[int, int, float]:
+        scored, n, mean = forest()
+        threshold = percentile_linear(scored, "anomaly_score", 1.0 - contamination)
+        return scored.where(F.col("anomaly_score") >= threshold).count(), n, mean
+
+    def autoencoder_at(dim: int) -> tuple[int, int, float]:
+        scored, _ = autoencoder_frame(ledger, dim, epochs)
+        return tuple(scored.agg(F.count_if("is_anomaly"), F.count(F.lit(1)), F.avg("reconstruction_error")).first())
+
+    settings = [("isolation_forest", {"contamination": c, "n_estimators": 100}, partial(forest_at, c)) for c in contaminations]
+    settings += [("autoencoder", {"encoding_dim": d, "epochs": epochs}, partial(autoencoder_at, d)) for d in encoding_dims]
+    done = [_run_setting(*setting, sweep_id=sweep, grid_position=i) for i, setting in enumerate(settings)]
+    append_runs(spark, runs_root or new_workspace(spark, "runs"), [run for _, run in done])
+    return spark.createDataFrame([row for row, _ in done], "algorithm string, setting string, status string, "
+                                 "anomalies_detected bigint, anomaly_rate double, mean_score double")
 
 
 EXPERIMENT_SCHEMA = ("account_id string, algorithm string, forecast_periods int, setting string, status string, "
@@ -183,6 +203,25 @@ def forecasting_experiments(spark: SparkSession, tables_dir: str, runs_root: str
 
 # ---------------------------------------------------------------- selection and registry
 
+def model_selection_run(spark: SparkSession, tables_dir: str, root: str | None = None, epochs: int = 50) -> DataFrame:
+    """Run both sweeps on the ledger, compare their records and promote the best setting of each model.
+
+    Below ``root`` the runs table, the comparison report (``comparison``, ARIMA
+    included) and the model registry grow with every call; versions count on.
+    """
+    root = root or new_workspace(spark, "selection")
+    started = F.lit(dt.datetime.now().replace(tzinfo=None)).cast("timestamp_ntz")
+    anomaly_experiments(spark, tables_dir, f"{root}/runs", epochs=epochs)
+    forecasting_experiments(spark, tables_dir, f"{root}/runs")
+    best = best_settings(read_latest(spark, f"{root}/runs").where(F.col("started_at") >= started)).checkpoint()
+    write_version(best, f"{root}/comparison")
+    registry = f"{root}/registry"
+    known = spark.read.schema(REGISTRY_SCHEMA).parquet(registry) if path_exists(spark, registry) else spark.createDataFrame([], REGISTRY_SCHEMA)
+    promoted = next_versions(best.where("algorithm != 'arima'").withColumnRenamed("algorithm", "model_name"), known).checkpoint()
+    promoted.select(*REGISTRY_SCHEMA.fieldNames()).write.mode("append").parquet(registry)
+    return promoted.select("account_id", F.col("model_name").alias("algorithm"), "setting", "forecast_periods", "criterion", "version", "stage")
+
+
 def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_models(read_table(spark, tables_dir, "model_runs"))
 
