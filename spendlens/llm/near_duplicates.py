@@ -6,11 +6,11 @@ collection, each value combining a few minhashes. ``m`` values a side give
 are compared on their full shingle sets.
 
 Exact copies of a shingle set are one class from the start. Inside a bucket,
-documents are compared with chosen members: first the one that shares most
-buckets, then several more in each round. Chosen members leave the bucket once
-they are compared with all members of other components. This ends when no
-bucket holds two components, so every pair that shares a bucket is linked,
-connected through others, or known to be unlike.
+documents are first compared with the member that shares most buckets. Where a
+bucket then still holds several components, its documents are compared with all
+others that share one of their rarest shingles. Sets as alike as asked for must
+share one, so every pair that shares a bucket is linked, connected through
+others, or known to be unlike.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ HASHES_PER_VALUE = 4
 MISSED_AT_THRESHOLD = 0.001  # chance that a pair at the threshold shares no key
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>"
 TEXTS_AT_ONCE = 200
-CHOSEN_GROWTH = 8  # each round chooses so many times more members of a bucket
+CROWDS = 1 << 20  # shingle frequencies are counted in so many classes
 
 
 def collection_size(threshold: float) -> int:
@@ -119,40 +119,99 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(check, "a long, b long"))
 
 
+def _components(found: DataFrame, before: DataFrame | None = None) -> DataFrame | None:
+    """(node, component) of the links ``found`` and the components known ``before``; None without any."""
+    found = store(found, "near-links")
+    if found.isEmpty():
+        return before
+    return store(connected_components(found if before is None else found.union(before.where("node != component"))), "near-components")
+
+
+def _with_component(rows: DataFrame, placed: DataFrame | None) -> DataFrame:
+    """Add the component of each ``doc_id``, itself where it has no link yet."""
+    if placed is None:
+        return rows.withColumn("component", F.col("doc_id"))
+    return (rows.join(placed, rows.doc_id == placed.node, "left")
+            .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
+
+
+def _crowds(sets: DataFrame) -> np.ndarray:
+    """How many shingles fall into each of ``CROWDS`` classes by hash: a bounded stand-in for their frequencies."""
+    def count(batches):
+        total = np.zeros(CROWDS, np.int64)
+        for batch in batches:
+            for hashes in batch.column(0):
+                np.add.at(total, (np.frombuffer(hashes.as_buffer(), np.uint64) % np.uint64(CROWDS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["crowd", "n"])
+
+    sums = sets.select("hashes").mapInArrow(count, "crowd long, n long").groupBy("crowd").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(CROWDS, np.int64)
+    total[sums.column("crowd").to_numpy()] = sums.column("n").to_numpy()
+    return total
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, n, rare, at): so many of the rarest shingles of each set that two sets as alike as ``percent`` share one.
+
+    Such sets have at least ``percent`` of the larger one in common, so their
+    overlap cannot lie wholly outside these. ``at`` is the shingle's place from the rarest on.
+    """
+    crowds = sets.sparkSession.sparkContext.broadcast(_crowds(sets))
+
+    def cut(batches):
+        for batch in batches:
+            ids, sizes, rare, places = [], [], [], []
+            for doc_id, hashes in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                hashes = np.frombuffer(hashes.as_buffer(), np.uint64)
+                n = len(hashes)
+                order = np.lexsort((hashes, crowds.value[hashes % np.uint64(CROWDS)]))[:n + 1 - -(-percent * n // 100)]
+                ids.append(np.full(len(order), doc_id))
+                sizes.append(np.full(len(order), n))
+                rare.append(hashes[order].view(np.int64))
+                places.append(np.arange(len(order)))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, sizes, rare, places)],
+                                                 names=["doc_id", "n", "rare", "at"])
+
+    return sets.select("doc_id", "hashes").mapInArrow(cut, "doc_id long, n long, rare long, at long")
+
+
+def _rare_pairs(sets: DataFrame, placed: DataFrame | None, percent: int) -> DataFrame:
+    """Pairs (a, b) of unlinked sets that may still be alike: they share a rare shingle and enough may follow it.
+
+    From the rarest shingle that two sets share, all that they share lies at
+    its place or later in both; what is left there bounds the overlap.
+    """
+    rare = store(_with_component(rare_shingles(sets, percent), placed), "near-rare")
+    # The largest component of a shingle is compared with the others only, never within itself.
+    groups = rare.groupBy("rare", "component").agg(F.count("*").alias("members"))
+    main = (groups.groupBy("rare").agg(F.count("*").alias("several"), F.max(F.struct("members", "component")).alias("main"))
+            .where("several > 1").select("rare", F.col("main.component").alias("main")))
+    shared = store(rare.join(main, "rare"), "near-rare")
+    others = shared.where("component != main").select("rare", F.col("doc_id").alias("other"), F.col("component").alias("c"),
+                                                   F.col("n").alias("m"), F.col("at").alias("other_at"))
+    return (shared.join(others, "rare").where("component != c")
+            .where((100 + percent) * F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at")) >= percent * (F.col("n") + F.col("m")))
+            .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct())
+
+
 def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Components of the verified links inside the buckets, as (node, component); None without any link."""
     scores = buckets.groupBy("doc_id").agg(F.sum("n").alias("score"))
-    waiting = store(buckets.join(scores, "doc_id").select("key", "doc_id", "score"), "near-buckets")
-    links, placed, compared, turn = None, None, None, 0
-    while True:
-        members = waiting.withColumn("component", F.col("doc_id"))
-        if placed is not None:
-            members = (waiting.join(placed, waiting.doc_id == placed.node, "left")
-                       .select("key", "doc_id", "score", F.coalesce("component", "doc_id").alias("component")))
-        several = (members.groupBy("key")
-                   .agg(F.count("*").alias("n"), F.max(F.struct("score", "doc_id")).alias("top"),
-                        F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low != high").select("key", "n", F.col("top.doc_id").alias("top")))
-        # Later choices go by a hash of the id, so that a document is chosen in most of its buckets at once.
-        chance = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
-        chosen = (F.col("doc_id") == F.col("top")) | (F.lit(turn > 0) & (chance * F.col("n") < CHOSEN_GROWTH ** turn))
-        members = store(members.join(store(several, "near-several"), "key")
-                        .select("key", "doc_id", "score", "component", chosen.alias("chosen")), "near-members")
-        if members.isEmpty():
-            return placed
-        partners = members.where("chosen").select("key", F.col("doc_id").alias("other"), F.col("component").alias("c"))
-        pairs = (members.join(partners, "key").where("component != c")
-                 .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct())
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = store(pairs, "near-pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        found = store(_verified(pairs, sets, percent), "near-links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            placed = store(connected_components(links), "near-components")
-        waiting = members.where("not chosen").select("key", "doc_id", "score")
-        turn += 1
+    scored = store(buckets.join(scores, "doc_id").select("key", "doc_id", "score"), "near-buckets")
+    chosen = scored.groupBy("key").agg(F.max(F.struct("score", "doc_id")).alias("top")).select("key", F.col("top.doc_id").alias("top"))
+    pairs = (scored.join(chosen, "key").where("doc_id != top")
+             .select(F.greatest("doc_id", "top").alias("a"), F.least("doc_id", "top").alias("b")).distinct())
+    placed = _components(_verified(store(pairs, "near-pairs"), sets, percent))
+    # Buckets that still hold several components: their documents are compared by their rare shingles.
+    members = _with_component(scored.select("key", "doc_id"), placed)
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_ids = store(members.join(mixed, "key").select("doc_id").distinct(), "near-open")
+    if open_ids.isEmpty():
+        return placed
+    rest = _rare_pairs(sets.join(open_ids, "doc_id", "left_semi"), placed, percent)
+    return _components(_verified(store(rest, "near-pairs"), sets, percent), placed)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -95,6 +95,17 @@ def test_every_pair_of_a_bucket_is_settled(spark):
     assert {r.node: r.component for r in placed.collect()} == {i: i // 2 * 2 for i in range(60)}
 
 
+def test_few_pairs_are_compared_among_unlike_documents_of_one_bucket(spark):
+    # Made-up sets that share three quarters of their shingles without being alike enough, and one alike pair among them.
+    common = np.arange(75, dtype=np.uint64)
+    made = [(i, np.concatenate([common, np.arange(1000 * i + 100, 1000 * i + 125, dtype=np.uint64)])) for i in range(1, 301)]
+    made.append((301, np.concatenate([made[4][1][:99], np.array([7_000_000], np.uint64)])))
+    sets = spark.createDataFrame([(i, h.tobytes()) for i, h in made], "doc_id long, hashes binary")
+    assert near_duplicates._rare_pairs(sets, None, 80).count() < 10
+    placed = near_duplicates._links(sets.selectExpr("7L as key", "doc_id", "301L as n"), sets, 80)
+    assert {r.node: r.component for r in placed.collect()} == {5: 5, 301: 5}
+
+
 def test_repeats_equal_brute_force(docs, texts):
     data = [(i, (t or "").encode()) for i, t in texts]
     starts: dict[bytes, int] = {}
