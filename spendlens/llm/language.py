@@ -132,7 +132,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     """Learn from ``text`` and ``lang`` of the labelled rows; rows with a NULL label are ignored.
 
     Document counts cover every row. About ``per_language`` texts of each
-    language, chosen by a hash of the text, are learned from in one task.
+    language, chosen by a hash of the text, are learned from in one task. NULL
+    texts are not learned from, and a repeated text counts once there.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang is not null")
@@ -157,7 +158,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
 
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))])
     order = F.xxhash64("text")
-    sample = labelled.where(F.pmod(order, F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).withColumn("at", order)
+    sample = labelled.where("text is not null").where(F.pmod(order, F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    sample = sample.dropDuplicates(["text", "lang"]).withColumn("at", order)
 
     def learn(batches):
         rows = [(r["text"], r["lang"]) for b in batches for r in b.to_pylist()]
@@ -169,11 +171,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
 
 def has_letters(text: Column) -> Column:
     """Whether a text has any letter, and so a language, known or not."""
-    @F.pandas_udf("boolean")
-    def search(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: any(map(str.isalpha, t or "")))
-
-    return search(text)
+    return F.coalesce(text.rlike("\\p{L}"), F.lit(False))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

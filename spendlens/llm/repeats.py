@@ -31,7 +31,7 @@ from spendlens.session import ship_package
 
 LENGTH, ANCHOR = 400, 200
 STRETCH_SCHEMA = "doc_key long, start long, windows int, anchor long, digest long"
-CHUNK = 1 << 20  # window starts handled at once
+CHUNK = 1 << 18  # window starts handled at once
 MERGED_BYTES = 1 << 20  # an anchor with more bytes of different stretches is split
 STRETCHES_AT_ONCE = 1000
 _SECOND_BASE = 0xD1342543DE82EF95
@@ -162,7 +162,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
                             ("anchor", pa.int64()), ("digest", pa.int64())])
         for batch in batches:
             found = []
-            for key, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for key, data in zip(batch.column(0).to_pylist(), (value.as_py() for value in batch.column(1)), strict=True):
                 if len(data) >= length:
                     start, windows, hashes, digest = stretches(data, length, anchor)
                     found.append((np.full(len(start), key), start, windows.astype(np.int32), hashes, digest))
@@ -193,23 +193,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     return cuts.join(known, ["anchor", "digest"]).groupBy("doc_key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
-def whole_characters(data: Column) -> Column:
-    """Text of UTF-8 bytes without the parts of characters that a cut has left over."""
-    @F.pandas_udf("string")
-    def decode(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: b.decode("utf-8", "ignore"))
-
-    return decode(data)
-
-
-def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, as_text: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, ...) with its text as bytes in ``kept`` less the repeated passages, and their ``spans``.
 
     Each byte covered by a ``length``-byte string that also starts anywhere
     else, in this or another document, is removed; ``spans`` (start, end) are
     the maximal removed ranges of the input. A NULL text is empty. Repeated
     rows repeat each other's text. Other columns are passed through.
-    ``length`` is even; ``anchor`` is shorter, about half of it or less.
+    ``length`` is even; ``anchor`` is shorter, about half of it or less. With
+    ``as_text``, ``kept`` is text without the parts of characters that a cut has left over.
     """
     if length % 2 or not 0 < anchor < length:
         raise ValueError("length must be even and anchor shorter than it")
@@ -217,7 +209,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     keyed = docs.withColumns({"doc_key": F.xxhash64("doc_id", "text"), "data": _content(F.col("text"))})
     spans = store(repeated_spans(keyed.select("doc_key", "data"), length, anchor), "repeat-spans")
 
-    @F.pandas_udf("kept binary, removed array<struct<start:long,end:long>>")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, removed array<struct<start:long,end:long>>")
     def cut_out(data, found):
         kept, removed = [], []
         for text, ranges in zip(data, found, strict=True):
@@ -228,10 +220,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
                 else:
                     merged.append([r["start"], r["end"]])
             edges = [0, *(x for r in merged for x in r), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            rest = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+            kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
             removed.append([{"start": a, "end": b} for a, b in merged])
         return pd.DataFrame({"kept": kept, "removed": removed})
 
+    # Marked so that a later filter on the result does not cut every text a second time.
+    cut_out = cut_out.asNondeterministic()
     return (keyed.join(spans, "doc_key", "left").withColumn("cut", cut_out("data", "spans"))
             .select(*docs.columns, F.octet_length("data").cast("long").alias("n_bytes"), F.col("cut.kept").alias("kept"),
                     F.col("cut.removed").alias("spans")))

@@ -26,16 +26,19 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     return mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1), separates
 
 
+TEXT_BYTES_AT_ONCE, HELD_POWERS = 1 << 20, 1 << 21
 _powers: dict[str, np.ndarray] = {}
 
 
 def _power(name: str, base: int, length: int) -> np.ndarray:
-    """1, base, base^2, ... modulo 2^64."""
+    """1, base, base^2, ... modulo 2^64; kept for later calls unless a very long text asks for them."""
     held = _powers.get(name)
     if held is None or len(held) < length:
-        steps = np.full(max(length, 1 << 20), base, np.uint64)
+        steps = np.full(max(length, TEXT_BYTES_AT_ONCE), base, np.uint64)
         steps[0] = 1
-        _powers[name] = held = np.cumprod(steps)
+        held = np.cumprod(steps)
+        if length <= HELD_POWERS:
+            _powers[name] = held
     return held[:length]
 
 
@@ -60,6 +63,16 @@ def shingle_hashes(texts: list[bytes], width: int) -> list[np.ndarray]:
 
     A text of fewer words has one shingle, its whole sequence; one without words has none.
     """
+    out, first, size = [], 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= TEXT_BYTES_AT_ONCE or end == len(texts):
+            out += _shingle_hashes(texts[first:end], width)
+            first, size = end, 0
+    return out
+
+
+def _shingle_hashes(texts: list[bytes], width: int) -> list[np.ndarray]:
     words, counts = word_hashes(texts)
     runs = np.full(max(0, len(words) - width + 1), width, np.uint64)
     for k in range(width):

@@ -11,8 +11,9 @@ from itertools import islice
 
 import numpy as np
 
-# Words held by a worker, about 200 MB; when full, only the first ones stay: frequent words are seen early.
-MAX_CACHED_WORDS, KEPT_WORDS = 700_000, 500_000
+# Words and parts of words held by a worker, about 100 MB each at most; when full, only the first ones stay:
+# frequent words are seen early.
+MAX_CACHED_WORDS, KEPT_WORDS = 400_000, 250_000
 # White space for str.split() and re, but symbols for the tokenizers.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 # Letters, then marks: every supported tokenizer encodes the two apart. No apostrophe, which may start a contraction.
@@ -87,7 +88,7 @@ class TokenEncoder:
         whole = [any(c in text for c in SEPARATOR_CONTROLS) for text in texts]
         words = [[] if apart else self.split(text) for text, apart in zip(texts, whole, strict=True)]
         self.words = _bounded(self.words)
-        self.words.update(self._encode_words([w for w in set().union(*words) if w not in self.words]))
+        self.words.update(self._encode_words(list(set().union(*words).difference(self.words))))
         ids = self.words.__getitem__
         return [self._encode([text])[0] if apart else b"".join(map(ids, row))
                 for text, apart, row in zip(texts, whole, words, strict=True)]

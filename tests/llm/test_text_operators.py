@@ -317,3 +317,16 @@ def test_empty_tables(empty, tokenizer, tmp_path):
     assert sharding.shard_documents(empty, str(tmp_path / "map"), 4).count() == 0
     assert contamination.contaminated_documents(empty, empty.selectExpr("doc_id as item_id", "text")).count() == 0
     assert warc.read_records(warc.write_archives(empty.selectExpr("doc_id page_id", "text url", "text html"))).count() == 0
+
+
+def test_a_text_repeated_in_most_rows_is_learned_once(spark, monkeypatch):
+    rows = [("der immer gleiche Text", "de")] * 3000 + [(None, "de")] * 500 + [(f"a text of its own {i}", "en") for i in range(40)]
+    learned, learn = spark.sparkContext.accumulator(0), language.train
+
+    def noted(sample, *args):
+        learned.add(len(sample))
+        return learn(sample, *args)
+
+    monkeypatch.setattr(language, "train", noted)
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string").repartition(4), per_language=4000)
+    assert model.languages == ["de", "en"] and learned.value <= 41
