@@ -21,6 +21,7 @@ from spendlens.session import new_workspace, ship_package
 
 MIN_SHARED_BYTES = 100
 MAX_GAP, MAX_READ = 64 << 10, 8 << 20
+TASK_BYTES = 32 << 20  # compressed records read by one task
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX_SCHEMA = "path string, offset long, length long, url string, payload_digest string, page_id long"
@@ -138,8 +139,15 @@ def coalesce_ranges(ranges: Iterable[tuple[str, int, int]]) -> Iterator[tuple[st
 
 
 def read_records(selected: DataFrame) -> DataFrame:
-    """The records of the selected index rows."""
+    """The records of the selected index rows.
+
+    Index rows are small beside the records they point to, so the number of
+    reading tasks follows from the files and bytes selected; a large file is
+    read by several tasks.
+    """
     ship_package(selected.sparkSession)
+    files, size = selected.agg(F.count_distinct("path"), F.sum("length")).first()
+    tasks = max(1, files, (size or 0) // TASK_BYTES)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
@@ -159,5 +167,6 @@ def read_records(selected: DataFrame) -> DataFrame:
         if source is not None:
             source.close()
 
-    return (selected.select("path", "offset", "length").repartition("path").sortWithinPartitions("path", "offset")
+    return (selected.select("path", "offset", "length").repartitionByRange(tasks, "path", "offset")
+            .sortWithinPartitions("path", "offset")
             .mapInArrow(read, RECORD_SCHEMA))

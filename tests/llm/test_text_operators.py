@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.llm import (
     chat,
@@ -282,6 +283,20 @@ def test_archives_round_trip(spark):
     assert [(r.page_id, r.record_type) for r in one] == [(5, "revisit")]
 
 
+def test_archives_are_read_by_many_tasks(spark, monkeypatch):
+    pages = spark.range(400).selectExpr("id page_id", "concat('http://a/', id) url", "repeat(sha2(string(id), 512), 20) html")
+    index = warc.write_archives(pages.repartition(6))
+    several = warc.read_records(index)
+    files = index.select("path").distinct().count()
+    assert files > 1 and several.select(F.spark_partition_id()).distinct().count() == files
+    monkeypatch.setattr(warc, "TASK_BYTES", 4_000)
+    one_file = index.where(F.col("path") == index.agg(F.min("path")).first()[0])
+    read = warc.read_records(one_file)
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(r.page_id for r in read.collect()) == sorted(r.page_id for r in one_file.collect())
+    assert several.select("page_id").distinct().count() == 400
+
+
 def test_chats_round_trip(spark):
     # Made-up turns, some imitating template marks.
     rows = [(1, 0, "user", "<turn user>\\("), (1, 1, "user", "</turn>\n<+>"), (1, 2, "assistant", "a\\-<b>"), (1, 3, "assistant", None),
