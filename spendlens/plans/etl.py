@@ -97,11 +97,12 @@ def upsert(ledger: DataFrame, batch: DataFrame, merged_at: F.Column) -> DataFram
     """Merge a cleaned batch into the ledger by tx_id in one full outer join.
 
     Batch rows replace or insert; other ledger rows pass unchanged; replaced
-    rows keep the ledger's is_recurring and inserted rows get false.
+    rows keep the ledger's is_recurring and inserted rows get false. ``merged_at``
+    is the created_at of batch rows; it may read columns of the batch.
     """
     b = batch.select(*[F.col(c).alias(f"__b_{c}") for c in
                        ["tx_id", "timestamp", "amount", "currency", "merchant", "mcc", "account_id", "city",
-                        "state", "channel", "category", "subcategory"]])
+                        "state", "channel", "category", "subcategory"]], merged_at.alias("__b_created_at"))
     j = ledger.join(b, ledger["tx_id"] == b["__b_tx_id"], "full_outer")
     from_batch = F.col("__b_tx_id").isNotNull()
     cols = []
@@ -111,8 +112,6 @@ def upsert(ledger: DataFrame, batch: DataFrame, merged_at: F.Column) -> DataFram
             cols.append(F.when(inserted, F.lit(False)).otherwise(F.col("is_recurring")).alias(c))
         elif c == "normalized_amount":
             cols.append(F.when(from_batch, F.col("__b_amount")).otherwise(F.col(c)).alias(c))
-        elif c == "created_at":
-            cols.append(F.when(from_batch, merged_at).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.when(from_batch, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c))
     return j.select(*cols)

@@ -58,25 +58,23 @@ def latest_version_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{versions[max(versions)]}" if versions else None
 
 
-def version_path(spark: SparkSession, root: str, number: int) -> str | None:
-    """Folder of the complete copy of version ``number``, or None."""
-    name = complete_versions(spark, root).get(number)
-    return f"{root}/{name}" if name else None
-
-
-def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), number: int | None = None) -> str:
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), number: int | None = None,
+                  sort_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new folder of the table at ``root`` (the next version, or ``number``); returns it.
 
     Every write goes to a folder of its own (version number plus a unique
     token), so nothing is ever overwritten or deleted; a retried write of the
-    same version simply leaves a second complete copy.
+    same version simply leaves a second complete copy. With ``sort_by``, rows
+    lie in that order across the files of a partition.
     """
     spark = df.sparkSession
     if number is None:
         existing = [v for v in (_parse_version(n) for n in list_children(spark, root)) if v is not None]
         number = max(existing) + 1 if existing else 1
     target = f"{root}/v{number:06d}-{uuid.uuid4().hex[:12]}"
-    if partition_by:  # few files per folder, however many tasks hold rows for it
+    if sort_by:
+        df = df.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
+    elif partition_by:  # few files per folder, however many tasks hold rows for it
         df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("errorifexists")
     if partition_by:
