@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from spendlens.plans import etl, ml, reports, stored
+from spendlens.plans import etl, ml, published, reports, stored
 from tests.compare import assert_same_rows
 
 SQL_DIR = Path(reports.__file__).parent / "sql"
-MODULES = (reports, etl, ml, stored)
+MODULES = (reports, etl, ml, stored, published)
 REPORTS = sorted(p.stem for p in SQL_DIR.glob("*.sql")
                  if any(hasattr(m, n) for n in (p.stem, f"{p.stem}_job") for m in MODULES))
 
