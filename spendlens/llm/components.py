@@ -13,12 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each step points nodes at the smallest neighbour, first from larger to
     smaller neighbours and then among the smaller ones, until only stars are
-    left. Every step is an aggregate and a join; steps are stored, so a lost
+    left: every node has one link to a smaller node, which has none itself. Every step is an aggregate and a join; steps are stored, so a lost
     executor repeats one step at most.
     """
     edges = store(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                   .where("u != v").distinct(), "component-links")
-    state = None
     while True:
         both = edges.union(edges.select("v", "u"))
         least = store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "component-least")
@@ -31,9 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = edges.join(smallest, "u")
         edges = store(moved.select(F.col("v").alias("u"), F.col("m").alias("v"))
                       .union(smallest.select("u", F.col("m").alias("v"))).where("u != v").distinct(), "component-links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
+        ends = (edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+                .union(edges.select("v", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")))
+        if ends.where("down > 1 or down = 1 and up = 1").isEmpty():
             break
-        state = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())

@@ -8,12 +8,15 @@ import re
 from array import array
 from functools import cache
 from itertools import islice
+from threading import Timer
 
 import numpy as np
 
 # Words and parts of words held by a worker, about 100 MB each at most; when full, only the first ones stay:
 # frequent words are seen early.
 MAX_CACHED_WORDS, KEPT_WORDS = 400_000, 250_000
+# Workers outlive their tasks: words not used for so many seconds are let go, so that other work has the memory.
+IDLE_SECONDS = 5
 # White space for str.split() and re, but symbols for the tokenizers.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 # Letters, then marks: every supported tokenizer encodes the two apart. No apostrophe, which may start a contraction.
@@ -46,6 +49,11 @@ class TokenEncoder:
         spec = json.loads(tokenizer_json)
         self.split = _word_splitter(spec)
         self.fold = str.lower if "Lowercase" in json.dumps(spec.get("normalizer")) else str
+        self.idle = Timer(0, self.forget)
+        self.forget()
+
+    def forget(self) -> None:
+        """Let the ids of all words go; a call that is using them keeps its own."""
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
@@ -73,23 +81,28 @@ class TokenEncoder:
                 plain[word] = self.fold(match[1]), match[2]
             else:
                 other.append(word)
-        letters = list({a for a, _ in plain.values() if a not in self.parts})
-        marks = list({b for _, b in plain.values() if b not in self.parts})
-        self.parts.update(zip(letters, self._encode_letters(letters), strict=True))
-        self.parts.update(zip(marks, self._encode(marks), strict=True))
-        ids = {w: self.parts[a] + self.parts[b] for w, (a, b) in plain.items()}
-        self.parts = _bounded(self.parts)
+        parts = self.parts
+        letters = list({a for a, _ in plain.values() if a not in parts})
+        marks = list({b for _, b in plain.values() if b not in parts})
+        parts.update(zip(letters, self._encode_letters(letters), strict=True))
+        parts.update(zip(marks, self._encode(marks), strict=True))
+        ids = {w: parts[a] + parts[b] for w, (a, b) in plain.items()}
+        self.parts = _bounded(parts)
         return ids | dict(zip(other, self._encode(other), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens."""
         if self.split is None:
             return self._encode(texts)
+        self.idle.cancel()
         whole = [any(c in text for c in SEPARATOR_CONTROLS) for text in texts]
         words = [[] if apart else self.split(text) for text, apart in zip(texts, whole, strict=True)]
-        self.words = _bounded(self.words)
-        self.words.update(self._encode_words(list(set().union(*words).difference(self.words))))
-        ids = self.words.__getitem__
+        known = self.words = _bounded(self.words)
+        known.update(self._encode_words(list(set().union(*words).difference(known))))
+        ids = known.__getitem__
+        self.idle = Timer(IDLE_SECONDS, self.forget)
+        self.idle.daemon = True
+        self.idle.start()
         return [self._encode([text])[0] if apart else b"".join(map(ids, row))
                 for text, apart, row in zip(texts, whole, words, strict=True)]
 
