@@ -1,9 +1,9 @@
 """The scheduled daily run: every stage in a fixed order, with a status row per stage.
 
-Order: ingest landing rows into the raw zone, build the curated zone, load
-the warehouse table, register the analytic views, train the anomaly model
-(recorded in the runs table) and store predictions. A failed stage is
-recorded and the stages that depend on it are skipped.
+Order: ingest landing rows into the raw zone, build the curated zone from it,
+load the warehouse table, register the analytic views, train the anomaly model
+on that table (recorded in the runs table) and store the same model's
+predictions. A failed stage is recorded and the stages that depend on it are skipped.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.plans import anomaly, etl
 from spendlens.session import new_workspace
@@ -31,7 +32,9 @@ def daily_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.read.parquet(f"{ws}/raw").count()
 
     def transform():
-        return etl.write_curated(etl.curate(landing), f"{ws}/curated").count()
+        # The raw zone holds parsed times; the rules for cleaning read them as text.
+        raw = spark.read.parquet(f"{ws}/raw").withColumn("timestamp", F.col("timestamp").cast("string"))
+        return etl.write_curated(etl.curate(raw.select(*landing.columns)), f"{ws}/curated").count()
 
     def load():
         warehouse.create_table_if_absent(spark, table, f"{ws}/warehouse")
@@ -42,14 +45,17 @@ def daily_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     def views():
         return len(etl.register_views(spark, spark.table(table)))
 
+    trained = []
+
     def train():
-        return anomaly.anomaly_training_run(spark, tables_dir, f"{ws}/runs").first()["rows"]
+        trained.extend(anomaly.train_scheduled_model(spark.table(table)))
+        return anomaly.record_training(*trained, f"{ws}/runs").first()["rows"]
 
     def predict():
-        return anomaly.predict_and_store(spark, tables_dir, f"{ws}/predictions").count()
+        return anomaly.store_predictions(spark.table(table), trained[1], f"{ws}/predictions").count()
 
     stages = [("ingest", ingest, []), ("transform", transform, ["ingest"]), ("warehouse_load", load, []),
-              ("analytic_views", views, ["warehouse_load"]), ("train_models", train, []),
+              ("analytic_views", views, ["warehouse_load"]), ("train_models", train, ["warehouse_load"]),
               ("store_predictions", predict, ["train_models"])]
     status: dict[str, str] = {}
     rows = []
