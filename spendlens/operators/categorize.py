@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.rules import COARSE_DEFAULT, coarse_category
-from spendlens.sources.broadcast import broadcast_if_small
 
 
 def categorize_mcc(df: DataFrame) -> DataFrame:
@@ -22,13 +21,13 @@ def merchant_directory_lookup(merchants: DataFrame) -> DataFrame:
             .select(F.col("merchant_name").alias("__name"), F.col("category").alias("__dir_category")))
 
 
-def categorize_merchant(df: DataFrame, merchants: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def categorize_merchant(df: DataFrame, merchants: DataFrame) -> DataFrame:
     """Directory category by exact, case-sensitive merchant name; ``other`` when absent or NULL.
 
-    The directory is broadcast when its row count is under ``max_broadcast_rows``
-    and joined by a shuffle otherwise.
+    No join strategy is forced: the directory is broadcast only while its bytes
+    stay under the session's threshold, and beyond it busy merchants are split.
     """
-    lookup = broadcast_if_small(merchant_directory_lookup(merchants), max_broadcast_rows)
+    lookup = merchant_directory_lookup(merchants)
     j = df.join(lookup, df["merchant"] == lookup["__name"], "left")
     return j.select("tx_id", "merchant", "category",
                     F.coalesce(F.col("__dir_category"), F.lit(COARSE_DEFAULT)).alias("merchant_category"))

@@ -2,8 +2,7 @@
 
 The sender is the first folder below ``incoming/`` in a landing file's path.
 Everything is one or two grouped aggregates; the ledger ids for re-send
-detection and the merchant directory are joined, the directory through a
-size-checked broadcast.
+detection and the merchant directory are joined.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import parse_amount, parse_event_time
-from spendlens.sources.broadcast import broadcast_if_small
 
 
 def sender(landing_file: str = "landing_file") -> Column:
@@ -50,15 +48,15 @@ def merchant_key(c) -> Column:
     return F.lower(F.trim(F.regexp_replace(col, r"\s*#[0-9]+\s*$", "")))
 
 
-def merchant_match_rate(landing: DataFrame, merchants: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def merchant_match_rate(landing: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per sender: rows with a merchant, the share matching a directory name exactly, and the share
     matching after trimming, lower-casing and dropping a store number."""
     names = merchants.select(F.col("merchant_name").alias("__exact")).distinct()
     keys_ = merchants.select(merchant_key("merchant_name").alias("__key")).distinct()
     rows = landing.where(F.col("merchant").isNotNull()).select(sender().alias("sender"), "merchant",
                                                                merchant_key("merchant").alias("__mkey"))
-    j = (rows.join(broadcast_if_small(names, max_broadcast_rows), rows["merchant"] == F.col("__exact"), "left")
-         .join(broadcast_if_small(keys_, max_broadcast_rows), F.col("__mkey") == F.col("__key"), "left"))
+    j = (rows.join(names, rows["merchant"] == F.col("__exact"), "left")
+         .join(keys_, F.col("__mkey") == F.col("__key"), "left"))
     n = F.count(F.lit(1))
     return j.groupBy("sender").agg(
         n.alias("rows_with_merchant"),
