@@ -56,9 +56,13 @@ def lookback_windows(df: DataFrame, lookback: int = 30, by: Sequence[str] | None
 
 
 def scale_series(series: DataFrame, by: list[str]) -> DataFrame:
-    """Add ``scaled`` = (amount - min) / (max - min) per key, 0 when max equals min; keep the bounds."""
-    bounds = series.groupBy(*by).agg(F.min("amount").alias("__min"), F.max("amount").alias("__max"))
-    j = join_on(series, bounds, by)
+    """Add ``scaled`` = (amount - min) / (max - min) per key, 0 when max equals min; keep the bounds.
+
+    The bounds are taken in the partitions that the series already has per key. A join with
+    them could broadcast the series, whose size Spark knows only from before the empty days were added.
+    """
+    key = Window.partitionBy(*by)
+    j = series.withColumns({"__min": F.min("amount").over(key), "__max": F.max("amount").over(key)})
     return j.withColumn("scaled", F.when(F.col("__max") == F.col("__min"), F.lit(0.0)).otherwise(
         (F.col("amount") - F.col("__min")).cast("double") / (F.col("__max") - F.col("__min")).cast("double")))
 

@@ -48,3 +48,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_per_account_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = plan_of(reports.recent_transactions(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_scaled_series_are_not_joined_with_their_bounds(spark, sf0001):
+    """Spark would take the filled series for small and send all of it to every executor."""
+    assert "Join" not in plan_of(reports.lookback_windows(spark, sf0001))
