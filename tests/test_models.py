@@ -109,3 +109,20 @@ def test_stratified_split_takes_exact_shares(spark):
     assert counts[("a", "test")] == -(-n_a * 2 // 10) and counts[("b", "test")] == -(-n_b * 2 // 10)
     again = stratified_split(df.repartition(7), "label", 0.2, 42)
     assert out.exceptAll(again).isEmpty()
+
+
+def test_networks_trained_side_by_side_take_the_same_steps_as_one():
+    """All rows are alike, so every share of them gives the same gradient; one share is a row short."""
+    X = np.tile(np.random.default_rng(1).random(6), (9, 1))
+    start = ae.init_weights(ae.layer_sizes(6, 3), 1)
+    none = [[np.zeros_like(p) for p in start] for _ in range(2)]
+    one = ae.adam_epoch([p.copy() for p in start], *[[a.copy() for a in k] for k in none], 0, X, 32, 0.01, np.random.default_rng(2))
+    many = ae.train_copies(start, *none, 0, X, 4, 1, 32, 0.01, np.random.default_rng(3))
+    assert many[3] == one[3] == 1
+    for k in range(3):
+        for a, b in zip(one[k], many[k]):
+            np.testing.assert_allclose(a, b, atol=1e-5)
+
+
+def test_large_partitions_train_several_networks():
+    assert [ae.copies_for(n) for n in (0, ae.ROWS_PER_COPY, 2 * ae.ROWS_PER_COPY, 10 ** 9)] == [1, 1, 2, ae.MOST_COPIES]
