@@ -126,3 +126,14 @@ def test_networks_trained_side_by_side_take_the_same_steps_as_one():
 
 def test_large_partitions_train_several_networks():
     assert [ae.copies_for(n) for n in (0, ae.ROWS_PER_COPY, 2 * ae.ROWS_PER_COPY, 10 ** 9)] == [1, 1, 2, ae.MOST_COPIES]
+
+
+def test_forest_grows_all_trees_together():
+    """As many passes over the levels for 100 trees as for one, and the trees fit a step in the series."""
+    X = np.arange(40, dtype=float)[:, None]
+    y = np.where(X[:, 0] < 20, 1.0, 5.0)
+    forest = fc.RegressionForest(100, seed=1).fit(X, y)
+    assert len(forest.feature) == len(forest.value) > 100
+    np.testing.assert_allclose(forest.predict(np.array([[3.0], [36.0]])), [1.0, 5.0])
+    # A tree's leaves stand after all roots, so that each level is one array.
+    assert forest.left[forest.left >= 0].min() == 100
