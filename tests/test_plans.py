@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from spendlens.operators.rollups import histogram
 from spendlens.plans import reports
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -53,3 +54,11 @@ def test_per_account_top_k_is_limited_before_the_shuffle(spark, sf0001):
 def test_scaled_series_are_not_joined_with_their_bounds(spark, sf0001):
     """Spark would take the filled series for small and send all of it to every executor."""
     assert "Join" not in plan_of(reports.lookback_windows(spark, sf0001))
+
+
+def test_histogram_never_broadcasts_the_rows(spark):
+    """Only the bounds, the right side of the left join, may be sent to every executor."""
+    rows = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 2.0)], "account_id string, residual double")
+    out = histogram(rows, "residual", 2, ["account_id"])
+    assert "LeftOuter" in plan_of(out)
+    assert {(r["account_id"], r["bin"]): r["count"] for r in out.collect()} == {("a", 0): 1, ("a", 1): 1, (None, 0): 1, (None, 1): 0}
