@@ -9,7 +9,7 @@ import re
 import pytest
 
 from spendlens.operators.rollups import histogram
-from spendlens.plans import reports
+from spendlens.plans import forecast, reports
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 RELATIONAL = sorted(n for n, f in inspect.getmembers(reports, inspect.isfunction)
@@ -62,3 +62,7 @@ def test_histogram_never_broadcasts_the_rows(spark):
     out = histogram(rows, "residual", 2, ["account_id"])
     assert "LeftOuter" in plan_of(out)
     assert {(r["account_id"], r["bin"]): r["count"] for r in out.collect()} == {("a", 0): 1, ("a", 1): 1, (None, 0): 1, (None, 1): 0}
+
+
+def test_look_back_forecast_joins_no_series(spark, sf0001):
+    assert "Join" not in plan_of(forecast.lookback_autoregressive_forecast(spark, sf0001))
