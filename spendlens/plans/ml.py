@@ -152,21 +152,17 @@ SWEEP_ORDER = [f"{name}|{h}|{setting}" for h in HORIZONS
 
 
 def _sweep_account(y: np.ndarray) -> list[tuple]:
+    """All runs of one series. A model is fitted once: its forecast for fewer days is the start of the longest one."""
+    longest = max(HORIZONS)
+    settings = [("seasonal_trend", mode, lambda mode=mode: fc.seasonal_trend(y, longest, mode).predicted[-longest:]) for mode in MODES]
+    settings += [("arima", f"({order[0]}, {order[1]}, {order[2]})", lambda order=order: fc.arima(y, order, longest).forecast) for order in ORDERS]
     out = []
-    for h in HORIZONS:
-        for mode in MODES:
-            try:
-                pred = fc.seasonal_trend(y, h, mode).predicted[-h:]
-                out.append(("seasonal_trend", h, mode, "finished", float(np.mean(pred)), float(np.std(pred, ddof=1))))
-            except Exception:  # one failed run does not stop the sweep
-                out.append(("seasonal_trend", h, mode, "failed", None, None))
-        for order in ORDERS:
-            setting = f"({order[0]}, {order[1]}, {order[2]})"
-            try:
-                pred = fc.arima(y, order, h).forecast
-                out.append(("arima", h, setting, "finished", float(np.mean(pred)), float(np.std(pred, ddof=1))))
-            except Exception:  # one failed run does not stop the sweep
-                out.append(("arima", h, setting, "failed", None, None))
+    for name, setting, forecast in settings:
+        try:
+            pred = forecast()
+            out += [(name, h, setting, "finished", float(np.mean(pred[:h])), float(np.std(pred[:h], ddof=1))) for h in HORIZONS]
+        except Exception:  # one failed run does not stop the sweep
+            out += [(name, h, setting, "failed", None, None) for h in HORIZONS]
     return out
 
 
