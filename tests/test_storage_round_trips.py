@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.sources import warehouse
-from spendlens.sources.landing import read_landing_files, write_landing_file
+from spendlens.sources.landing import read_landing_files, write_landing_file, write_landing_files
 from spendlens.sources.storage import read_latest, write_version
-from spendlens.sources.tables import read_landing, read_ledger
+from spendlens.sources.tables import LANDING_SCHEMA, read_landing, read_ledger
 from tests.golden import golden_ledger
 
 
@@ -70,3 +70,14 @@ def test_first_usable_source_skips_missing_and_empty(spark):
     assert name == "ledger" and df.count() == 6
     with pytest.raises(RuntimeError):
         warehouse.load_first_source([("copy", missing), ("empty", lambda: empty)])
+
+
+def test_landing_files_are_written_in_order_of_their_numbers(spark, tmp_path):
+    # Made-up landing rows: two files, the later number first.
+    names = LANDING_SCHEMA.fieldNames()
+    rows = [(n, *[f"x{n}" if c == "tx_id" else None for c in names]) for n in (7, 3, 7)]
+    schema = "number int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDING_SCHEMA.fields)
+    files = write_landing_files(spark.createDataFrame(rows, schema), "number", str(tmp_path / "landing"))
+    found = sorted((tmp_path / "landing").glob("number=*/part*"), key=lambda p: p.stat().st_mtime_ns)
+    assert [p.parent.name for p in found] == ["number=3", "number=7"] and len(files) == 2
+    assert [r["tx_id"] for r in read_landing_files(spark, str(found[1])).collect()] == ["x7", "x7"]
