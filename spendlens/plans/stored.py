@@ -137,14 +137,13 @@ def erase(tables: dict[str, DataFrame], listed: DataFrame) -> dict[str, DataFram
         ids = ids.union(more)
     # Rows without an account are few: only their ids are looked up.
     copies = (ids.where("account_id is null").select("tx_id").distinct()
-              .join(ids.join(listed, "account_id", "left_semi").select("tx_id"), "tx_id", "left_semi")
-              .select(F.col("tx_id").alias("copied_id")))
+              .join(ids.join(listed, "account_id", "left_semi").select("tx_id"), "tx_id", "left_semi")).checkpoint()
     left = {}
     for name, table in tables.items():
-        left[name] = table.join(listed, "account_id", "left_anti")
+        left[name] = table.join(listed, "account_id", "left_anti").select(*table.columns)
         if "tx_id" in table.columns:
-            left[name] = left[name].join(copies, F.col("account_id").isNull() & (F.col("tx_id") == F.col("copied_id")), "left_anti")
-        left[name] = left[name].select(*table.columns)
+            unnamed = table.where("account_id is null").join(copies, "tx_id", "left_anti").select(*table.columns)
+            left[name] = left[name].where("account_id is not null").union(unnamed)
     return left
 
 
@@ -159,7 +158,9 @@ def erase_accounts(spark: SparkSession, tables_dir: str, listed: DataFrame | Non
     """
     root = root or new_workspace(spark, "erased")
     tables = read_release(spark, root) or {name: read_table(spark, tables_dir, name) for name in ACCOUNT_TABLES}
-    listed = (tables["accounts"].where("status = 'closed'") if listed is None else listed).select("account_id").checkpoint()
+    listed = (tables["accounts"].where("status = 'closed'") if listed is None else listed).select("account_id").distinct()
+    # Read back from files, whose size tells Spark that a short list needs no shuffle of the tables.
+    listed = spark.read.schema(listed.schema).parquet(write_version(listed, new_workspace(spark, "erasure-list")))
     release, report = Release(spark, root), []
     for name, rows in erase(tables, listed).items():
         stored = release.write(name, rows)

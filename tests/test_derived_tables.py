@@ -149,3 +149,11 @@ def test_drift_between_planted_distributions(spark):
 def test_running_totals_over_many_ranges(spark):
     df = spark.range(1000).select(F.expr("id * 37 % 1000").alias("v")).repartition(5)
     assert running_totals(df, ["v"], {"total": F.col("v"), "rank": F.lit(1)}).where("total != v * (v + 1) / 2 or rank != v + 1").isEmpty()
+
+
+def test_only_rows_without_account_are_matched_by_transaction(spark):
+    rows = spark.createDataFrame([("1", "a"), ("1", None), ("2", None), (None, None), ("3", "b"), ("3", "b")], "tx_id string, account_id string")
+    left = stored.erase({"ledger": rows}, spark.createDataFrame([("a",)], "account_id string"))["ledger"]
+    assert sorted(map(str, left.collect())) == sorted(map(str, rows.where("tx_id is null or tx_id != '1'").collect()))
+    joins = [line for line in left._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftAnti" in line]
+    assert joins and not any("isnull(account_id" in line for line in joins)  # else all rows are shuffled by tx_id
