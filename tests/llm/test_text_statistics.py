@@ -144,6 +144,14 @@ def test_crowded_and_sparse_tiles_count_alike():
     assert len(got) == len(pairs) and got == Counter(zip(left.tolist(), right.tolist(), strict=True))
 
 
+def test_counted_pairs_leave_a_task_in_small_batches():
+    left = np.arange(200_000, dtype=np.int32)
+    held = [(left, left + 1), (left, left + 1)]
+    batches = list(phrases._pair_rows(held))
+    assert not held and max(b.num_rows for b in batches) <= phrases.ROWS_AT_ONCE
+    assert sum(b.num_rows for b in batches) == 200_000 and all(set(b.column("f").to_pylist()) == {2} for b in batches)
+
+
 def test_numbers_are_consecutive_with_ties(spark):
     rows = spark.range(1000).selectExpr("id", "id % 3 v").repartition(7)
     got = sorted((r.v, r.id, r.n) for r in numbered(rows, [F.col("v"), F.col("id")], "n").collect())
