@@ -59,10 +59,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item, whatever their ids."""
-    rows, key = _with_key(docs)
-    leaks = contaminated_documents(rows.select(F.col(key).alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
-    return rows.join(leaks.where("contaminated").select(F.col("doc_id").alias(key)), key, "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of a benchmark item, whatever their ids.
+
+    Only the text decides, so a digest of it names the leaks. These are few and
+    stored on their own, which spares another copy of all documents and their shuffle.
+    """
+    digest = F.unhex(F.sha2(docs["text"], 256))
+    found = contaminated_documents(docs.select(digest.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaks = store(found.where("contaminated").select(F.col("doc_id").alias("leak")).distinct(), "benchmark-leaks")
+    return docs.join(leaks, digest == leaks["leak"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

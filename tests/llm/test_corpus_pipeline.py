@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from spendlens.llm.storage import store
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 rng = random.Random(11)
@@ -50,6 +53,16 @@ def test_leaks_go_by_row_whatever_their_ids(spark, tmp_path):
     assert [(r.doc_id, r.text, r.row_number, r.n_hit) for r in docs.collect()] == [(5, clean, "de", "de")]
 
 
+def test_dropping_leaks_stores_no_texts(spark, tmp_path, monkeypatch):
+    stored, item = [], prose(40)
+    monkeypatch.setattr(corpus_pipeline, "store", lambda df, name: stored.append(df.columns) or store(df, name))
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, [(1, item, "en"), (2, prose(40), "en")]).withColumn("leak", F.lit("made up"))
+    got = corpus_pipeline.drop_benchmark_leaks(spark, docs.union(docs), str(tmp_path))
+    assert [r.doc_id for r in got.collect()] == [2, 2] and got.columns == docs.columns
+    assert stored == [["leak"]]
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     none = documents(spark, [(1, "a", "en")]).limit(0)
     none.write.parquet(str(tmp_path / "documents.parquet"))
