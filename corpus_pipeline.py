@@ -23,7 +23,7 @@ PASSAGE, PASSAGE_ANCHOR = 150, 50
 
 
 def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters, and fill in missing language labels.
+    """Drop documents without letters, and fill in missing language labels, by which documents are packed.
 
     Without any label to learn from, the language of every document is undetermined.
     """
@@ -71,8 +71,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 1024 tokens, with the ids of every piece."""
-    return jobs.pack(docs)
+    """Pack the documents into sequences of at most 1024 tokens and one language, with the ids of every piece."""
+    return jobs.pack(docs, by="lang")
 
 
 STAGES = [

@@ -63,6 +63,17 @@ def test_dropping_leaks_stores_no_texts(spark, tmp_path, monkeypatch):
     assert stored == [["leak"]]
 
 
+def test_found_languages_decide_what_is_packed_together(spark):
+    # Words of two made-up languages; every other document has no label.
+    words = {"en": ["the", "house", "with", "thing"], "fr": ["où", "été", "garçon", "déjà"]}
+    docs = documents(spark, [(i, " ".join(rng.choices(words[lang], k=30)), lang if i % 4 < 2 else None)
+                             for i in range(40) for lang in [("en", "fr")[i % 2]]])
+    pieces = corpus_pipeline.pack(spark, corpus_pipeline.identify(spark, docs, ""), "").collect()
+    assert {r.doc_id for r in pieces} == set(range(40))
+    assert all(r.lang == ("en", "fr")[r.doc_id % 2] for r in pieces)
+    assert len({(r.sequence_id, r.lang) for r in pieces}) == len({r.sequence_id for r in pieces}) < 40
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     none = documents(spark, [(1, "a", "en")]).limit(0)
     none.write.parquet(str(tmp_path / "documents.parquet"))
