@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, Normalizer, RegexTokenizer, StringIndexer
@@ -37,9 +39,8 @@ def stratified_split(df: DataFrame, label: str, test_fraction: float = 0.2, seed
         "__u", "kth_value", f"kth_{id_col}")
 
 
-def text_pipeline(text: str, label: str, vocab_size: int = 100, n_trees: int = 100, seed: int = 42,
-                  max_depth: int = 14) -> Pipeline:
-    """Lower-cased runs of (Unicode) letters and digits -> top-``vocab_size`` terms -> TF-IDF -> L2 -> forest."""
+def text_pipeline(text: str, label: str, vocab_size: int = 100) -> Pipeline:
+    """Lower-cased runs of (Unicode) letters and digits -> top-``vocab_size`` terms -> TF-IDF -> L2; labels get numbers."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text, outputCol="__tokens", pattern="[\\p{L}\\p{N}]+", gaps=False,
                        toLowercase=True),
@@ -47,19 +48,34 @@ def text_pipeline(text: str, label: str, vocab_size: int = 100, n_trees: int = 1
         IDF(inputCol="__tf", outputCol="__tfidf"),
         Normalizer(inputCol="__tfidf", outputCol="__features", p=2.0),
         StringIndexer(inputCol=label, outputCol="__label"),
-        RandomForestClassifier(featuresCol="__features", labelCol="__label", predictionCol="__pred",
-                               numTrees=n_trees, seed=seed, maxDepth=max_depth),
     ])
 
 
-def fit_and_predict(df: DataFrame, text: str, label: str, split: str = "split") -> tuple[DataFrame, float | None]:
-    """Fit on ``train`` rows, predict ``test`` rows; returns rows with ``predicted_label`` and the accuracy."""
-    train = df.where(F.col(split) == "train")
-    model = text_pipeline(text, label).fit(train)
-    labels = model.stages[4].labels
-    back = IndexToString(inputCol="__pred", outputCol="predicted_label", labels=labels)
-    test = back.transform(model.transform(df.where(F.col(split) == "test")))
-    preds = test.select("tx_id", "predicted_label")
-    acc_row = test.agg(F.avg((F.col("predicted_label") == F.col(label)).cast("double")).alias("a")).first()
-    out = df.join(preds, "tx_id", "left")
-    return out, (acc_row["a"] if acc_row else None)
+def with_weights(rows: DataFrame, by: Sequence[str], shares: int = 32) -> DataFrame:
+    """The rows' values of ``by`` with a ``weight``: all weights of equal rows add up to their number.
+
+    Up to ``shares`` equal rows stay apart. More are joined into that many
+    shares of equal weight, so that each tree of a forest still draws its own
+    mix of them.
+    """
+    parts = F.least("count", F.lit(shares))
+    return rows.groupBy(*by).count().select(*by, F.explode(F.array_repeat(F.col("count") / parts, parts.cast("int"))).alias("weight"))
+
+
+def fit_and_predict(df: DataFrame, text: str, label: str, split: str = "split", n_trees: int = 100, seed: int = 42,
+                    max_depth: int = 14) -> tuple[DataFrame, float | None]:
+    """Fit on ``train`` rows, predict ``test`` rows; returns rows with ``predicted_label`` and the accuracy.
+
+    Short texts have few of the vocabulary's terms, so many rows look the same
+    to the forest; it learns from them as weighted rows.
+    """
+    train, test = (df.where(F.col(split) == part) for part in ("train", "test"))
+    features = text_pipeline(text, label).fit(train)
+    learned = with_weights(features.transform(train), ["__features", "__label"])
+    forest = RandomForestClassifier(featuresCol="__features", labelCol="__label", predictionCol="__pred", weightCol="weight",
+                                    numTrees=n_trees, seed=seed, maxDepth=max_depth)
+    model = forest.fit(learned.repartition(3 * df.sparkSession.sparkContext.defaultParallelism))
+    back = IndexToString(inputCol="__pred", outputCol="predicted_label", labels=features.stages[-1].labels)
+    predicted = back.transform(model.transform(features.transform(test))).select(*df.columns, "predicted_label").checkpoint()
+    accuracy = predicted.agg(F.avg((F.col("predicted_label") == F.col(label)).cast("double"))).first()[0]
+    return train.withColumn("predicted_label", F.lit(None).cast("string")).union(predicted), accuracy
