@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators.keys import keys
 from spendlens.operators.rollups import with_time_and_amount
 
-MERCHANT_DAYS = 30
+SPENDING_DAYS = (7, 30, 90)
+COUNTED_DAYS = MERCHANT_DAYS = 30
+LARGEST_DAYS = 90
 
 
 def _merchant_turns(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -32,32 +34,40 @@ def _merchant_turns(rows: DataFrame, by: list[str]) -> DataFrame:
 def account_features(df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """One row per key and calendar date, from the day after its first active date to the day after its last.
 
-    An n-day window covers the n dates before the row's date. All windows run
-    over one row per day, so an account with very many transactions is no
-    larger than its calendar.
+    An n-day window covers the n dates before the row's date. A day's spending
+    enters all windows the next day and leaves each of them n days later, so
+    windows are running sums over the dates on which something changes; the
+    dates in between are filled in last and never shuffled. Rows come in ranges
+    of ``by``, a key's rows in the order of their dates.
     """
     by = keys(by)
     rows = with_time_and_amount(df).withColumn("date", F.to_date("timestamp"))
     days = rows.groupBy(*by, "date").agg(F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("n"), F.max("amount").alias("largest"))
-    span = F.sequence(F.date_add(F.min("date"), 1), F.date_add(F.max("date"), 1))
-    grid = days.groupBy(*by).agg(span.alias("dates")).select(*by, F.explode("dates").alias("date"), F.lit(True).alias("listed"))
-    every = (days.withColumn("active", F.col("date")).unionByName(_merchant_turns(rows, by), allowMissingColumns=True)
-             .unionByName(grid, allowMissingColumns=True).groupBy(*by, "date")
-             .agg(*[F.max(c).alias(c) for c in ("spend", "n", "largest", "active", "turn", "listed")])
-             .withColumn("day", F.unix_date("date")))
-    order = Window.partitionBy(*by).orderBy("day")
+    days = days.unionByName(_merchant_turns(rows, by), allowMissingColumns=True)
+    if by:
+        days = days.repartitionByRange(*by)
+
+    # A merchant turn already stands at the date from which it counts.
+    after = F.when(F.col("n").isNull(), F.array(F.lit(0))).otherwise(F.array(*[F.lit(n + 1) for n in (0, *SPENDING_DAYS)]))
+    entering = F.col("after") == 1
+    changes = (days.select("*", F.explode(after).alias("after")).groupBy(*by, F.date_add("date", F.col("after")).alias("date")).agg(
+        *[F.sum(F.when(entering, F.col("spend")).when(F.col("after") == n + 1, -F.col("spend"))).alias(f"spend_{n}d") for n in SPENDING_DAYS],
+        F.sum(F.when(entering, F.col("n")).when(F.col("after") == COUNTED_DAYS + 1, -F.col("n"))).alias("n"),
+        F.max(F.when(entering, F.col("largest"))).alias("largest"), F.max(F.when(entering, F.col("date"))).alias("active"),
+        F.sum("turn").alias("turn")).withColumn("day", F.unix_date("date")))
 
-    # Every date has a row, so what n days held is the running total less the one n rows earlier.
-    earlier = order.rangeBetween(Window.unboundedPreceding, -1)
-    summed = every.select("*", F.coalesce(F.sum("spend").over(earlier), F.lit(0)).alias("spent"),
-                          F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("counted"))
+    order = Window.partitionBy(*by).orderBy("day")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    last = F.date_add(F.max("active").over(Window.partitionBy(*by)), 1)
 
-    def within(total: str, n: int):
-        return F.col(total) - F.coalesce(F.lag(total, n).over(order), F.lit(0))
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(so_far), F.lit(0))
 
-    return summed.select(
-        *by, "date", *[within("spent", n).cast("decimal(25,2)").alias(f"spend_{n}d") for n in (7, 30, 90)],
-        within("counted", 30).cast("bigint").alias("tx_count_30d"),
-        F.coalesce(F.sum("turn").over(order.rangeBetween(Window.unboundedPreceding, 0)), F.lit(0)).cast("bigint").alias("merchants_30d"),
-        F.max("largest").over(order.rangeBetween(-90, -1)).alias("max_amount_90d"),
-        F.date_diff("date", F.max("active").over(earlier)).alias("days_since_last"), "listed").where("listed").drop("listed")
+    return changes.select(
+        *by, F.col("date").alias("since"), F.least(F.date_sub(F.lead("date").over(order), 1), last).alias("until"),
+        *[total(f"spend_{n}d").cast("decimal(25,2)").alias(f"spend_{n}d") for n in SPENDING_DAYS],
+        total("n").cast("bigint").alias("tx_count_30d"), total("turn").cast("bigint").alias("merchants_30d"),
+        F.max("largest").over(order.rangeBetween(1 - LARGEST_DAYS, 0)).alias("max_amount_90d"), F.max("active").over(so_far).alias("active"),
+    ).where("since <= until").withColumn("date", F.explode(F.sequence("since", "until"))).select(
+        *by, "date", *[f"spend_{n}d" for n in SPENDING_DAYS], "tx_count_30d", "merchants_30d", "max_amount_90d",
+        F.date_diff("date", "active").alias("days_since_last"))

@@ -3,9 +3,19 @@
 from __future__ import annotations
 
 from spendlens.models.text_classifier import with_weights
+from spendlens.operators.account_features import account_features
 from spendlens.sources.tables import read_ledger
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_calendar_dates_are_filled_in_after_the_last_shuffle(spark, sf0001):
+    plan = _plan(account_features(read_ledger(spark, sf0001)))
+    assert 0 < plan.index("explode(sequence(") < plan.index("Exchange")
+
+
 def test_equal_rows_are_learned_as_weights(spark):
     rows = spark.createDataFrame([("cafe", 1.0)] * 1000 + [("fuel", 0.0)] * 3, "text string, label double")
     got = {}
