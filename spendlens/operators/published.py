@@ -38,19 +38,25 @@ def statement_lines(ledger: DataFrame, target_rows: int = 1_000_000) -> DataFram
         "amount", (F.col("running_total") + F.col("total_before")).cast("decimal(25,2)").alias("running_total"))
 
 
-def spending_cube(ledger: DataFrame) -> DataFrame:
+def spending_cube(ledger: DataFrame, task_rows: int = 100_000) -> DataFrame:
     """Total, count and active accounts for every combination of month, category, channel and state, with all subtotals.
 
     ``grouped_by`` names the dimensions of a row; the others are NULL there.
-    Rows are summed per account first, so the 16-fold expansion works on few rows.
+    Rows are summed per account first. Then each task makes the 16 subtotals of
+    whole accounts, about ``task_rows`` rows at most, so it holds few of them
+    however large the ledger is, and passes on one row per combination.
     """
     rows = with_time_and_amount(ledger).withColumn("month", F.trunc("timestamp", "month"))
     per_account = rows.groupBy(*CUBE_DIMENSIONS, "account_id").agg(F.sum("amount").alias("total"), F.count("*").alias("n"))
-    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS])
-    return per_account.cube(*CUBE_DIMENSIONS).agg(
-        named.alias("grouped_by"), F.sum("total").cast("decimal(25,2)").alias("total_amount"), F.sum("n").alias("transaction_count"),
-        F.count_distinct("account_id").alias("active_accounts"),
-    ).select("grouped_by", *CUBE_DIMENSIONS, "total_amount", "transaction_count", "active_accounts")
+    tasks = max(ledger.sparkSession.sparkContext.defaultParallelism, ledger.count() // task_rows + 1)
+    subsets = [[d for i, d in enumerate(CUBE_DIMENSIONS) if chosen >> i & 1] for chosen in range(1 << len(CUBE_DIMENSIONS))]
+    cells = F.array(*[F.struct(F.lit(",".join(subset)).alias("grouped_by"),
+                               *[F.when(F.lit(d in subset), F.col(d)).alias(d) for d in CUBE_DIMENSIONS]) for subset in subsets])
+    cell = ["grouped_by", *CUBE_DIMENSIONS]
+    return (per_account.repartition(tasks, "account_id").select("account_id", "total", "n", F.inline(cells))
+            .groupBy(*cell, "account_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+            .groupBy(*cell).agg(F.sum("total").cast("decimal(25,2)").alias("total_amount"), F.sum("n").alias("transaction_count"),
+                                F.count("account_id").alias("active_accounts")))
 
 
 def peer_spending_rank(ledger: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from spendlens.models.text_classifier import with_weights
 from spendlens.operators.account_features import account_features
+from spendlens.operators.published import spending_cube
 from spendlens.sources.tables import read_ledger
 
 
@@ -16,6 +19,12 @@ def test_calendar_dates_are_filled_in_after_the_last_shuffle(spark, sf0001):
     assert 0 < plan.index("explode(sequence(") < plan.index("Exchange")
 
 
+def test_cube_tasks_hold_a_bounded_number_of_rows(spark, sf0001):
+    ledger = read_ledger(spark, sf0001)
+    tasks = re.search(r"hashpartitioning\(account_id#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(spending_cube(ledger, task_rows=10)))
+    assert int(tasks[1]) == ledger.count() // 10 + 1
+
+
 def test_equal_rows_are_learned_as_weights(spark):
     rows = spark.createDataFrame([("cafe", 1.0)] * 1000 + [("fuel", 0.0)] * 3, "text string, label double")
     got = {}
