@@ -136,6 +136,16 @@ def test_phrases_equal_brute_force_at_any_bound(docs, bound):
     assert sorted(map(tuple, phrases.collocations(docs, least=5, top=40, bound=bound).collect())) == expected
 
 
+def test_phrases_outnumber_words_and_still_have_numbers(docs, monkeypatch):
+    whole, count_longer = [], phrases.count_longer
+    monkeypatch.setattr(phrases, "count_longer", lambda *args: whole.append(args[3]) or count_longer(*args))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
+    words = phrases.count_words(texts).cache()
+    bound = words.where("f >= 5").count()
+    found = phrases.frequent_phrases(texts, words, 5, 3, bound)
+    assert found.where("length = 2").count() > bound and whole == [True, True]
+
+
 def test_crowded_and_sparse_tiles_count_alike():
     draw = np.random.default_rng(3)
     left, right = (np.concatenate([draw.integers(0, 900, 90_000), draw.integers(0, 200_000, 5_000)]) for _ in "ab")
